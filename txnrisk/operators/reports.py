@@ -242,3 +242,32 @@ def approx_score_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     return df.groupBy("type").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "type", "rows", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"),
         F.col("_q")[2].alias("q99"))
+
+
+def dashboard_refresh(df: DataFrame, types: Sequence[str] | None = None,
+                      risk_levels: Sequence[str] | None = None, buffer_rows: int | None = 10000,
+                      cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Every section of one investigator report refresh, as named DataFrames.
+
+    The buffer is the newest ``buffer_rows`` rows (all rows when None),
+    persisted once because every section reads it. Overview and analytics
+    read the filtered view; the header count and last sync read the whole
+    store; alerts ignore the view filter.
+    """
+    buffer = latest(df, buffer_rows) if buffer_rows else df
+    buffer = buffer.persist()
+    view = filter_view(buffer, types, risk_levels)
+    return {
+        "header_total": approx_total_indexed(df),
+        "header_last_sync": last_sync(df),
+        "filter_types": distinct_types(buffer),
+        "overview": overview(view, cfg),
+        "step_volume": step_volume(view),
+        "fraud_rate_by_type": fraud_rate_by_type(view),
+        "avg_exposure_by_type": avg_exposure_by_type(view),
+        "detector_overlap": detector_overlap(view),
+        "score_histogram": score_histogram(view, cfg.histogram_bins),
+        "scatter_sample": sample_points(view, 1000, cfg.sample_seed),
+        "explorer": explorer(view, None, None, 100),
+        "alerts": format_report_fields(alerts(buffer, 30, cfg).withColumnRenamed("badge", "_badge")),
+    }

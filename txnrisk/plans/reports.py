@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import reports
 from txnrisk.plans.common import scored
@@ -98,3 +99,13 @@ def format_alert_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_score_quantiles(scored(spark, root))
+
+
+def investigator_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One refresh of every report section; one row per section with its row count."""
+    sections = reports.dashboard_refresh(scored(spark, root))
+    out = None
+    for name, frame in sections.items():
+        part = frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("section"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
