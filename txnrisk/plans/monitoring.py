@@ -22,3 +22,43 @@ def stream_progress_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_health_by_query(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.stream_health(read_table(spark, root, "progress_events"))
+
+
+# Reference SQL (DuckDB) for the telemetry plans; the tests compare the plans with it.
+LATEST_PROGRESS_PER_BATCH_SQL = r"""
+SELECT query_name, batch_id, attempts, run_id, ts, num_input_rows, input_rows_per_second,
+       processed_rows_per_second, batch_duration_ms
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY query_name, batch_id) AS attempts,
+         row_number() OVER (PARTITION BY query_name, batch_id ORDER BY ts DESC, event_id DESC) AS rn
+  FROM progress_events
+) WHERE rn = 1"""
+
+STREAM_HEALTH_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_name, batch_id ORDER BY ts DESC, event_id DESC) AS rn
+    FROM progress_events) WHERE rn = 1
+), runs AS (
+  SELECT query_name, count(DISTINCT run_id) AS runs FROM progress_events GROUP BY query_name
+)
+SELECT l.query_name, count(*) AS batches, r.runs, r.runs - 1 AS restarts,
+       CAST(sum(num_input_rows) AS BIGINT) AS input_rows,
+       count(*) FILTER (WHERE num_input_rows = 0) AS empty_batches,
+       avg(batch_duration_ms) AS mean_batch_duration_ms, max(batch_duration_ms) AS max_batch_duration_ms
+FROM latest l JOIN runs r USING (query_name)
+GROUP BY l.query_name, r.runs"""
+
+CONTAINER_LOG_HEALTH_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT log_id, ts, container.name AS container_name, message FROM container_logs
+  WHERE container.name IS NOT NULL
+), last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY container_name ORDER BY ts DESC, log_id DESC) AS rn FROM lines
+  ) WHERE rn <= 100
+)
+SELECT container_name, count(*) AS lines_checked,
+       count(*) FILTER (WHERE regexp_matches(message, '(?i)(exception|error|terminated)')) AS matching_lines,
+       count(*) FILTER (WHERE regexp_matches(message, '(?i)(exception|error|terminated)')) > 0 AS unhealthy
+FROM last GROUP BY container_name"""

@@ -54,3 +54,15 @@ def rule_engine_hits(spark: SparkSession, root: str) -> DataFrame:
 def legacy_flag_agreement(spark: SparkSession, root: str) -> DataFrame:
     rows = stream_rows(spark, root).withColumn("rule_engine_flag", rule_engine_flag())
     return rows.groupBy("isFlaggedFraud", "rule_engine_flag").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB) for the lateness report; the tests compare the plan with it.
+LATE_MESSAGES_SQL = r"""
+WITH ids AS (SELECT DISTINCT msg_id, record_ts FROM payment_messages),
+lead AS (
+  SELECT msg_id, record_ts,
+         max(record_ts) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lead_ts
+  FROM ids
+)
+SELECT msg_id, record_ts, (epoch_us(lead_ts) - epoch_us(record_ts)) / 1000000.0 AS lag_seconds
+FROM lead WHERE epoch_us(lead_ts) - epoch_us(record_ts) > 600000000"""

@@ -90,3 +90,25 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
 
 def train_fraud_model(spark: SparkSession, root: str) -> DataFrame:
     return training_run(spark, root, scratch_path(spark, "training-run"))
+
+
+def _split_sql() -> str:
+    from txnrisk.plans.ledger import _ACCEPTED_LEDGER_SQL
+
+    return _ACCEPTED_LEDGER_SQL + r""", counts AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE isFraud = 1) AS n1 FROM accepted
+), quotas AS (
+  SELECT n, n1, (n + 4) // 5 AS n_test, (2 * ((n + 4) // 5) * n1 + n) // (2 * n) AS k1 FROM counts
+), ranked AS (
+  SELECT line_no, isFraud, CASE WHEN isFraud = 1 THEN 1 ELSE 0 END AS cls,
+         row_number() OVER (PARTITION BY CASE WHEN isFraud = 1 THEN 1 ELSE 0 END
+                            ORDER BY md5('42:' || CAST(line_no AS VARCHAR)), line_no) AS rk
+  FROM accepted
+)
+SELECT line_no, isFraud,
+       CASE WHEN rk <= CASE WHEN cls = 1 THEN k1 ELSE n_test - k1 END THEN 'test' ELSE 'train' END AS part
+FROM ranked, quotas"""
+
+
+# Reference SQL (DuckDB) for the 80/20 stratified split with a test share of one fifth.
+STRATIFIED_SPLIT_SQL = _split_sql()
