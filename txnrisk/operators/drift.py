@@ -59,7 +59,7 @@ def _xlogx_ratio(p: Column, m: Column) -> Column:
 
 def column_statistics(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column with every test's statistic (before tail probabilities)."""
-    counts = value_counts(ref, cur, cols)
+    counts = value_counts(ref, cur, cols).persist()
     totals = counts.groupBy("column_name").agg(
         F.sum("ref_n").alias("n"), F.sum("cur_n").alias("m"),
         F.count_if(F.col("ref_n") > 0).alias("distinct_values"),

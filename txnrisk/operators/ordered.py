@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +83,9 @@ def prefix_before(df: DataFrame, order_col: str, aggregates: dict[str, tuple[str
     ``_next`` (null for the last). Rows must be distinct in (group, order).
     """
     groups = list(group_cols)
+    # The input is read three times (count, range cuts, the sums themselves); keep it
+    # once. It is an aggregated table of distinct values, far smaller than the raw rows.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = range_partition(df, order_col, groups, rows_per_range)
     agg_fns = {"sum": F.sum, "max": F.max}
     keys = groups + ["_range"]

@@ -8,7 +8,7 @@ from txnrisk.operators.scoring import score_transactions
 from txnrisk.sources.ledger import coerce_transactions
 from txnrisk.sources.messages import parse_transaction_messages
 from txnrisk.sources.model_store import ModelBundle, load_bundle
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_table, spread
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
@@ -27,16 +27,21 @@ def bundle(spark: SparkSession, root: str, stage: str | None = "champion",
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     """Typed history: every ledger line whose fields convert."""
-    return coerce_transactions(read_table(spark, root, "ledger_rows"))
+    return coerce_transactions(spread(read_table(spark, root, "ledger_rows")))
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "payment_messages")
 
 
+def scoring_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed messages spread over the cores for parsing and scoring."""
+    return spread(messages(spark, root))
+
+
 def stream_rows(spark: SparkSession, root: str) -> DataFrame:
     """Parsed landed messages with a usable step (duplicates kept)."""
-    return parse_transaction_messages(messages(spark, root))
+    return parse_transaction_messages(scoring_messages(spark, root))
 
 
 def scored(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:

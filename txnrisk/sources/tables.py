@@ -15,3 +15,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table. Projections and filters applied later reach the scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores before CPU-heavy work.
+
+    A large table already arrives in many splits and is returned as is, so
+    no shuffle is added at scale; a small file with a single row group would
+    otherwise parse and score in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
