@@ -70,3 +70,20 @@ def test_batch_scores_equal_after_bundle_round_trip(spark, data_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     summary = {r["model_version"]: r for r in ledger.model_bundle_summary(spark, data_dir).collect()}
     assert all(r["complete"] for r in summary.values())
+
+
+def test_damaged_bundles_score_the_same_on_both_routes(spark):
+    from pyspark.sql import functions as F
+
+    from txnrisk.operators.scoring import featurize_and_score
+    from txnrisk.plans.common import bundle, ledger
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = ledger(spark, odd).limit(300)
+    for stage in ("champion", "challenger"):
+        model = bundle(spark, odd, stage=stage)
+        a = featurize_and_score(rows, model, route="arrow").select("line_no", "fraud_probability")
+        e = featurize_and_score(rows, model, route="expression") \
+            .select("line_no", F.col("fraud_probability").alias("pe"))
+        worst = a.join(e, "line_no").agg(F.max(F.abs(F.col("fraud_probability") - F.col("pe")))).first()[0]
+        assert worst is not None and worst < 1e-12

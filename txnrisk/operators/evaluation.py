@@ -77,7 +77,7 @@ def roc_auc(df: DataFrame, score_col: str = SCORE, label_col: str = LABEL) -> Da
 
 
 def approx_roc_auc(df: DataFrame, score_col: str = SCORE, label_col: str = LABEL,
-                   buckets: int = 10000, accuracy: int = 100000) -> DataFrame:
+                   buckets: int = 2000, accuracy: int = 100000) -> DataFrame:
     """ROC AUC from score buckets cut at approximate quantiles.
 
     A score equal to a bucket boundary gets a bucket of its own, so heavily

@@ -33,15 +33,20 @@ EXPRESSION_NODE_LIMIT = 600
 
 
 def _input(bundle: ModelBundle, i: int) -> Column:
+    if i >= len(bundle.feature_cols):
+        return F.lit(None).cast("double")
     return F.col(f"`{bundle.feature_cols[i]}`").cast("double")
 
 
-def _tree_expression(bundle: ModelBundle, g: int) -> Column:
+def _tree_expression(bundle: ModelBundle, g: int, depth: int = 0) -> Column:
     f = int(bundle.feature_index[g])
-    if f < 0:
+    if f < 0 or depth >= bundle.max_depth:
+        # A leaf, or a split where a damaged (cyclic) tree is cut off, as the array walk does.
         return F.lit(float(bundle.leaf[g]))
     x = _input(bundle, f)
-    below = x.cast("float") < F.lit(float(bundle.threshold[g])).cast("float")
+    t = float(bundle.threshold[g])
+    # Spark orders NaN above every number; a missing threshold is never "strictly below".
+    below = F.lit(False) if np.isnan(t) else x.cast("float") < F.lit(t).cast("float")
     missing_input = x.isNull() | F.isnan(x)
     yes, no, miss = int(bundle.yes[g]), int(bundle.no[g]), int(bundle.missing[g])
     if miss == yes:
@@ -49,10 +54,11 @@ def _tree_expression(bundle: ModelBundle, g: int) -> Column:
     elif miss == no:
         go_yes = ~missing_input & below
     else:
-        return (F.when(missing_input, _tree_expression(bundle, miss))
-                .when(below, _tree_expression(bundle, yes))
-                .otherwise(_tree_expression(bundle, no)))
-    return F.when(go_yes, _tree_expression(bundle, yes)).otherwise(_tree_expression(bundle, no))
+        return (F.when(missing_input, _tree_expression(bundle, miss, depth + 1))
+                .when(below, _tree_expression(bundle, yes, depth + 1))
+                .otherwise(_tree_expression(bundle, no, depth + 1)))
+    return F.when(go_yes, _tree_expression(bundle, yes, depth + 1)) \
+        .otherwise(_tree_expression(bundle, no, depth + 1))
 
 
 def probability_expression(bundle: ModelBundle) -> Column:
@@ -68,7 +74,7 @@ def probability_expression(bundle: ModelBundle) -> Column:
 def traverse(bundle: ModelBundle, x: np.ndarray) -> np.ndarray:
     """Probabilities for an (n, features) float64 matrix; NaN marks a missing input."""
     with np.errstate(over="ignore", invalid="ignore"):
-        xf = x.astype(np.float32)
+        xf = np.concatenate([x, np.full((x.shape[0], 1), np.nan)], axis=1).astype(np.float32)
     n = xf.shape[0]
     rows = np.arange(n)[:, None]
     cur = np.broadcast_to(bundle.roots, (n, bundle.n_trees)).copy()

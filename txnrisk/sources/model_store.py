@@ -82,33 +82,51 @@ def _pick_registry_row(registry: DataFrame, stage: str | None, version: int | No
 
 
 def bundle_from_rows(meta, node_rows) -> ModelBundle:
-    """Build the array form from a registry row and the version's node rows."""
+    """Build the array form from a registry row and the version's node rows.
+
+    The walk is total even on a damaged bundle: a split whose feature is
+    null or unknown reads a missing input (index ``len(feature_cols)``), a
+    null threshold is never "strictly below", and a child or root that does
+    not exist leads to a leaf worth 0 (the last array position).
+    :func:`txnrisk.operators.models.bundle_summary` reports such bundles as
+    incomplete.
+    """
     feature_cols = tuple(meta["feature_cols"])
     position = {name: i for i, name in enumerate(feature_cols)}
+    missing_input = len(feature_cols)
     ordered = sorted(node_rows, key=lambda r: (r["tree"], r["node"]))
-    index = {(r["tree"], r["node"]): i for i, r in enumerate(ordered)}
-    n = len(ordered)
+    index = {}
+    for r in ordered:
+        index.setdefault((r["tree"], r["node"]), len(index))
+    n = len(index) + 1
+    zero_leaf = n - 1
     feature_index = np.full(n, -1, dtype=np.int32)
-    threshold = np.zeros(n, dtype=np.float32)
-    yes = np.zeros(n, dtype=np.int32)
-    no = np.zeros(n, dtype=np.int32)
-    missing = np.zeros(n, dtype=np.int32)
+    threshold = np.full(n, np.nan, dtype=np.float32)
+    yes = np.full(n, zero_leaf, dtype=np.int32)
+    no = np.full(n, zero_leaf, dtype=np.int32)
+    missing = np.full(n, zero_leaf, dtype=np.int32)
     leaf = np.zeros(n, dtype=np.float64)
-    for i, r in enumerate(ordered):
+    seen = set()
+    for r in ordered:
+        key = (r["tree"], r["node"])
+        if key in seen:
+            continue
+        seen.add(key)
+        i = index[key]
         if r["leaf_value"] is not None:
             leaf[i] = r["leaf_value"]
             yes[i] = no[i] = missing[i] = i
             continue
-        if r["feature"] not in position:
-            raise ValueError(f"split on unknown feature {r['feature']!r}")
-        feature_index[i] = position[r["feature"]]
-        threshold[i] = np.float32(r["threshold"])
+        feature_index[i] = position.get(r["feature"], missing_input)
+        if r["threshold"] is not None:
+            threshold[i] = np.float32(r["threshold"])
         tree = r["tree"]
-        yes[i] = index[(tree, r["yes_node"])]
-        no[i] = index[(tree, r["no_node"])]
-        missing[i] = index[(tree, r["missing_node"])]
+        yes[i] = index.get((tree, r["yes_node"]), zero_leaf)
+        no[i] = index.get((tree, r["no_node"]), zero_leaf)
+        missing[i] = index.get((tree, r["missing_node"]), zero_leaf)
+    yes[zero_leaf] = no[zero_leaf] = missing[zero_leaf] = zero_leaf
     trees = sorted({r["tree"] for r in ordered})
-    roots = np.array([index[(t, 0)] for t in trees], dtype=np.int32)
+    roots = np.array([index.get((t, 0), zero_leaf) for t in trees], dtype=np.int32)
     return ModelBundle(
         model_version=int(meta["model_version"]), stage=meta["stage"],
         base_score=float(meta["base_score"]), feature_cols=feature_cols,
@@ -123,7 +141,7 @@ def _depth(feature_index, yes, no, missing, roots) -> int:
     depth = 0
     frontier = set(int(r) for r in roots)
     seen = set()
-    while frontier:
+    while frontier and depth <= len(feature_index):
         splits = [g for g in frontier if feature_index[g] >= 0 and g not in seen]
         if not splits:
             break
