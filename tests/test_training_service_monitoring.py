@@ -89,3 +89,19 @@ def test_latency_histograms(spark):
     assert r["delivered"] == 3 and r["failed"] == 1 and r["latency_count"] == 3
     assert r["bucket_counts"][0] == 1 and r["bucket_counts"][7] == 2 and r["bucket_counts"][-1] == 3
     assert math.isclose(r["latency_sum"], 11.304)
+
+
+def test_log_indexing_stream_equals_batch(spark, tmp_path):
+    from txnrisk.streaming.logs import start_log_indexing
+
+    src = str(tmp_path / "logs")
+    schema = "log_id bigint, ts timestamp, container struct<name:string,image:string>, stream string, message string"
+    rows = [(i, dt.datetime(2026, 4, 1 + i % 2, 23, 0), ("kafka-1", "img"), "stdout", f"line {i}") for i in range(6)]
+    rows.append(rows[0])  # a line shipped twice stays twice
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(schema).parquet(src)
+    q = start_log_indexing(stream, str(tmp_path / "index"), str(tmp_path / "ckpt"), {"availableNow": True})
+    q.awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "index"))
+    assert out.count() == 7
+    assert sorted(r["day"] for r in out.select("day").distinct().collect()) == ["2026.04.01", "2026.04.02"]
