@@ -71,24 +71,42 @@ def probability_expression(bundle: ModelBundle) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+# Rows walked together; keeps the (rows x trees) working arrays in cache.
+TRAVERSE_CHUNK = 256
+
+
 def traverse(bundle: ModelBundle, x: np.ndarray) -> np.ndarray:
     """Probabilities for an (n, features) float64 matrix; NaN marks a missing input."""
+    if x.shape[0] <= TRAVERSE_CHUNK:
+        return _traverse_block(bundle, x)
+    parts = [_traverse_block(bundle, x[i:i + TRAVERSE_CHUNK]) for i in range(0, x.shape[0], TRAVERSE_CHUNK)]
+    return np.concatenate(parts)
+
+
+def _traverse_block(bundle: ModelBundle, x: np.ndarray) -> np.ndarray:
+    """All trees advance together one level per step; leaves point to themselves."""
+    n = x.shape[0]
+    width = x.shape[1] + 1
     with np.errstate(over="ignore", invalid="ignore"):
-        xf = np.concatenate([x, np.full((x.shape[0], 1), np.nan)], axis=1).astype(np.float32)
-    n = xf.shape[0]
-    rows = np.arange(n)[:, None]
-    cur = np.broadcast_to(bundle.roots, (n, bundle.n_trees)).copy()
+        xf = np.concatenate([x, np.full((n, 1), np.nan)], axis=1).astype(np.float32).ravel()
+    row_base = (np.arange(n, dtype=np.int64) * width)[:, None]
+    cur = np.broadcast_to(bundle.roots.astype(np.int64), (n, bundle.n_trees)).copy()
+    feature = np.maximum(bundle.feature_index, 0).astype(np.int64)
     for _ in range(bundle.max_depth):
-        f = bundle.feature_index[cur]
-        value = xf[rows, np.maximum(f, 0)]
-        step = np.where(value < bundle.threshold[cur], bundle.yes[cur], bundle.no[cur])
-        cur = np.where(np.isnan(value), bundle.missing[cur], step)
-    leaves = bundle.leaf[cur]
+        value = np.take(xf, row_base + np.take(feature, cur))
+        below = value < np.take(bundle.threshold, cur)
+        nxt = np.where(below, np.take(bundle.yes, cur), np.take(bundle.no, cur))
+        nan = np.isnan(value)
+        if nan.any():
+            nxt[nan] = np.take(bundle.missing, cur[nan])
+        cur = nxt.astype(np.int64, copy=False)
+    leaves = np.take(bundle.leaf, cur)
     total = leaves[:, 0].copy()
     for t in range(1, bundle.n_trees):
         total += leaves[:, t]
     margin = total + bundle.margin_offset
-    return 1.0 / (1.0 + np.exp(-margin))
+    with np.errstate(over="ignore"):
+        return 1.0 / (1.0 + np.exp(-margin))
 
 
 def probability_udf(df: DataFrame, bundle: ModelBundle) -> Column:
