@@ -37,6 +37,8 @@ def _norm(rows):
     (ledger.ingest_ledger_csv, ledger.INGESTED_LEDGER_SQL),
     (ledger.ledger_rejects, ledger.REJECTED_LEDGER_LINES_SQL),
     (ledger.fit_type_mapping, ledger.TYPE_CODES_BY_FIRST_LINE_SQL),
+    (ledger.transaction_features, ledger.TRANSACTION_FEATURES_SQL),
+    (ledger.score_ledger_batch, ledger.SCORED_LEDGER_SQL),
     (monitoring.stream_progress_metrics, monitoring.LATEST_PROGRESS_PER_BATCH_SQL),
     (monitoring.stream_health_by_query, monitoring.STREAM_HEALTH_SQL),
     (monitoring.container_log_health, monitoring.CONTAINER_LOG_HEALTH_SQL),

@@ -57,7 +57,9 @@ def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str] |
     For Kafka the job starts at the latest offset and tolerates data loss,
     and the Kafka columns are renamed to the landed-table names. A folder
     of landed Parquet files is read in file order; pass
-    ``maxFilesPerTrigger`` to bound each micro-batch.
+    ``maxFilesPerTrigger`` to bound each micro-batch. A Kafka record's
+    ``msg_id`` is derived from its partition and offset, so a replayed
+    micro-batch reproduces the same ids.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -65,7 +67,8 @@ def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str] |
         opts.setdefault("failOnDataLoss", "false")
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
-            F.monotonically_increasing_id().alias("msg_id"), F.col("partition").alias("topic_part"),
+            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+            F.col("partition").alias("topic_part"),
             F.col("offset").alias("topic_offset"), F.col("timestamp").alias("record_ts"),
             F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
     reader = spark.readStream.format(fmt).options(**opts)
