@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from txnrisk.plans import ledger, monitoring, reports, stream_batch, training
+from txnrisk.plans import evaluation, ledger, monitoring, reports, service, stream_batch, training
 
 TABLES = ("ledger_rows", "payment_messages", "api_calls", "deliveries", "container_logs", "progress_events",
           "model_registry", "model_nodes")
@@ -44,6 +44,13 @@ def _norm(rows):
     (monitoring.container_log_health, monitoring.CONTAINER_LOG_HEALTH_SQL),
     (stream_batch.late_message_report, stream_batch.LATE_MESSAGES_SQL),
     (training.stratified_holdout_split, training.STRATIFIED_SPLIT_SQL),
+    (training.class_weight, training.CLASS_WEIGHT_SQL),
+    (evaluation.evaluate_registered_model, evaluation.LATEST_MODEL_EVALUATION_SQL),
+    (stream_batch.dedupe_landed_messages, stream_batch.DEDUPED_MESSAGES_SQL),
+    (service.delivery_stats, service.DELIVERY_STATS_SQL),
+    (service.variant_latency_stats, service.VARIANT_LATENCY_SQL),
+    (service.validate_api_requests, service.VALIDATED_REQUESTS_SQL),
+    (monitoring.index_container_logs, monitoring.INDEXED_LOGS_SQL),
 ])
 def test_plan_matches_sql(spark, data_dir, duck, plan, sql):
     got = _norm(plan(spark, data_dir).collect())
@@ -89,3 +96,17 @@ def test_damaged_bundles_score_the_same_on_both_routes(spark):
             .select("line_no", F.col("fraud_probability").alias("pe"))
         worst = a.join(e, "line_no").agg(F.max(F.abs(F.col("fraud_probability") - F.col("pe")))).first()[0]
         assert worst is not None and worst < 1e-12
+
+
+def test_published_messages_parse_back_to_accepted_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from txnrisk.sources.messages import parse_messages
+
+    accepted = ledger.ingest_ledger_csv(spark, data_dir)
+    published = ledger.publish_transaction_messages(spark, data_dir)
+    back = parse_messages(published.withColumn("msg_value", F.col("msg_value").cast("binary"))) \
+        .select("line_no", "_record.*")
+    assert back.exceptAll(accepted).count() == 0 and accepted.exceptAll(back).count() == 0
+    keys = published.join(accepted, "line_no").filter(~F.col("msg_key").eqNullSafe(F.col("nameOrig")))
+    assert keys.count() == 0

@@ -66,3 +66,36 @@ def evaluate_registered_model(spark: SparkSession, root: str) -> DataFrame:
     summary = evaluation.evaluation_summary(scored_history)
     return summary.select(F.lit(latest.model_version).alias("model_version"), "rows", "tn", "fp", "fn", "tp",
                           "precision", "recall", "f1", "auc_roc")
+
+
+def _latest_evaluation_sql() -> str:
+    from txnrisk.plans.ledger import ledger_scoring_sql
+
+    return ledger_scoring_sql("model_version = (SELECT max(model_version) FROM model_registry)") + r""",
+labelled AS (
+  SELECT s.fraud_probability AS p, CASE WHEN f.isFraud = 1 THEN 1 ELSE 0 END AS y
+  FROM scores s JOIN feats f USING (line_no)
+), counts AS (
+  SELECT count(*) AS rows,
+    count(*) FILTER (WHERE p <= 0.5 AND y = 0) AS tn, count(*) FILTER (WHERE p > 0.5 AND y = 0) AS fp,
+    count(*) FILTER (WHERE p <= 0.5 AND y = 1) AS fn, count(*) FILTER (WHERE p > 0.5 AND y = 1) AS tp
+  FROM labelled
+), ranked AS (
+  SELECT y, rank() OVER (ORDER BY p) + (count(*) OVER (PARTITION BY p) - 1) / 2.0 AS r FROM labelled
+), auc AS (
+  SELECT CASE WHEN sum(y) > 0 AND sum(1 - y) > 0 THEN
+    (sum(r) FILTER (WHERE y = 1) - sum(y) * (sum(y) + 1) / 2.0) / (sum(y) * CAST(sum(1 - y) AS DOUBLE)) END AS auc_roc
+  FROM ranked
+), prf AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / CAST(tp + fp AS DOUBLE) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / CAST(tp + fn AS DOUBLE) END AS recall
+  FROM counts
+)
+SELECT (SELECT model_version FROM chosen) AS model_version, rows, tn, fp, fn, tp, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+  auc_roc
+FROM prf, auc"""
+
+
+# Reference SQL (DuckDB): the latest registered version re-evaluated on the whole history.
+LATEST_MODEL_EVALUATION_SQL = _latest_evaluation_sql()

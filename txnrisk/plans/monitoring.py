@@ -62,3 +62,11 @@ SELECT container_name, count(*) AS lines_checked,
        count(*) FILTER (WHERE regexp_matches(message, '(?i)(exception|error|terminated)')) AS matching_lines,
        count(*) FILTER (WHERE regexp_matches(message, '(?i)(exception|error|terminated)')) > 0 AS unhealthy
 FROM last GROUP BY container_name"""
+
+INDEXED_LOGS_SQL = r"""
+SELECT log_id, ts, container.name AS container_name,
+  CASE WHEN contains(container.name, 'spark-') THEN 'spark' WHEN container.name = 'producer' THEN 'producer'
+       WHEN contains(container.name, 'kafka-') THEN 'kafka' WHEN container.name = 'model-server' THEN 'model-server'
+  END AS service,
+  strftime(timezone('UTC', ts), '%Y.%m.%d') AS day, message
+FROM container_logs"""

@@ -66,3 +66,6 @@ lead AS (
 )
 SELECT msg_id, record_ts, (epoch_us(lead_ts) - epoch_us(record_ts)) / 1000000.0 AS lag_seconds
 FROM lead WHERE epoch_us(lead_ts) - epoch_us(record_ts) > 600000000"""
+
+# Reference SQL (DuckDB): copies written twice share a msg_id and are identical.
+DEDUPED_MESSAGES_SQL = "SELECT DISTINCT * FROM payment_messages"

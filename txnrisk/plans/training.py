@@ -112,3 +112,14 @@ FROM ranked, quotas"""
 
 # Reference SQL (DuckDB) for the 80/20 stratified split with a test share of one fifth.
 STRATIFIED_SPLIT_SQL = _split_sql()
+
+
+# Reference SQL (DuckDB): negatives over positives among the train rows of the split.
+CLASS_WEIGHT_SQL = """
+WITH split AS (""" + STRATIFIED_SPLIT_SQL + """)
+SELECT count(*) FILTER (WHERE coalesce(isFraud, 0) <> 1) AS negatives,
+       count(*) FILTER (WHERE isFraud = 1) AS positives,
+       CASE WHEN count(*) FILTER (WHERE isFraud = 1) > 0 THEN
+         count(*) FILTER (WHERE coalesce(isFraud, 0) <> 1) / CAST(count(*) FILTER (WHERE isFraud = 1) AS DOUBLE) END
+         AS scale_pos_weight
+FROM split WHERE part = 'train'"""
