@@ -145,13 +145,14 @@ def test_results(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFra
     def null_if_empty(c: Column) -> Column:
         return F.when(~empty, c)
 
+    # One small row per column, read by every test's selection: keep it once.
     return s.select(
         "column_name", "n", "m", "distinct_values",
         null_if_empty(F.col("ks_statistic")).alias("ks_statistic"), null_if_empty(ks_p).alias("ks_p"),
         null_if_empty(F.col("chi_statistic")).alias("chi_statistic"), null_if_empty(chi_p).alias("chi_p"),
         null_if_empty(F.col("z_statistic")).alias("z_statistic"), null_if_empty(z_p).alias("z_p"),
         null_if_empty(F.col("wasserstein_statistic")).alias("wasserstein_statistic"),
-        null_if_empty(F.col("js_statistic")).alias("js_statistic"))
+        null_if_empty(F.col("js_statistic")).alias("js_statistic")).persist()
 
 
 def _one_test(results: DataFrame, stat: str, p: str | None, drift: Column) -> DataFrame:

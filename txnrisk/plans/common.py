@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.scoring import score_transactions
@@ -11,6 +14,9 @@ from txnrisk.sources.model_store import ModelBundle, load_bundle
 from txnrisk.sources.tables import read_table, spread
 
 
+_STORES_LOCK = threading.RLock()
+
+
 def registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_registry")
 
@@ -19,10 +25,20 @@ def nodes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_nodes")
 
 
+_BUNDLES: dict[tuple, ModelBundle] = {}
+
+
 def bundle(spark: SparkSession, root: str, stage: str | None = "champion",
            version: int | None = None) -> ModelBundle:
-    """A registered model: by stage (default the champion), by version, or the latest."""
-    return load_bundle(registry(spark, root), nodes(spark, root), stage=stage, version=version)
+    """A registered model: by stage (default the champion), by version, or the latest.
+
+    Each model is loaded once per application and shared by every job.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(root), stage, version)
+    with _STORES_LOCK:
+        if key not in _BUNDLES:
+            _BUNDLES[key] = load_bundle(registry(spark, root), nodes(spark, root), stage=stage, version=version)
+        return _BUNDLES[key]
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +60,32 @@ def stream_rows(spark: SparkSession, root: str) -> DataFrame:
     return parse_transaction_messages(scoring_messages(spark, root))
 
 
-def scored(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
+def score_messages(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
     """Batch form of the stream scoring job over every landed message."""
     return score_transactions(stream_rows(spark, root), bundle(spark, root), route=route)
+
+
+# Scored stores written in this application, by (application id, data folder, route).
+_STORES: dict[tuple[str, str, str], str] = {}
+
+
+def scored(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
+    """The scored store for ``root``: every landed message scored once, then read as a table.
+
+    The first call in an application scores the topic and writes the rows
+    as Parquet under the shared checkpoint folder; later report, evaluation
+    and drift queries read that table, so scoring is not repeated and each
+    query reads only the columns it needs. A lost executor loses nothing:
+    the store is on shared storage.
+    """
+    from txnrisk.sources.workspace import scratch_path
+    from txnrisk.streaming.job import read_scored
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(root), route)
+    with _STORES_LOCK:
+        path = _STORES.get(key)
+        if path is None:
+            path = scratch_path(spark, "scored-store")
+            score_messages(spark, root, route).write.parquet(path)
+            _STORES[key] = path
+    return read_scored(spark, path)

@@ -15,7 +15,8 @@ def _inputs(spark: SparkSession, root: str):
     cols = list(champion.feature_cols)
     reference = drift.drop_labels(with_features(ledger(spark, root), champion.type_codes)).select(*cols)
     current = drift.drop_labels(indicators_to_int(scored(spark, root))).select(*cols)
-    return reference, current, cols
+    # The reference is read for the value counts and for its row count.
+    return reference.persist(), current, cols
 
 
 def _period_inputs(spark: SparkSession, root: str):
@@ -24,12 +25,13 @@ def _period_inputs(spark: SparkSession, root: str):
     history = with_features(ledger(spark, root), champion.type_codes)
     reference = drift.drop_labels(history.filter(F.col("step") <= 360)).select(*cols)
     current = drift.drop_labels(history.filter(F.col("step") > 360)).select(*cols)
-    return reference, current, cols
+    return reference.persist(), current, cols
 
 
 def _results(spark: SparkSession, root: str):
     reference, current, cols = _inputs(spark, root)
-    return drift.test_results(reference, current, cols), reference.count(), cols
+    results = drift.test_results(reference, current, cols)
+    return results, reference.count(), cols
 
 
 def detect_feature_drift(spark: SparkSession, root: str) -> DataFrame:
