@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import unit_interval
+from txnrisk.functions.rows import rows_where
 from txnrisk.operators.scoring import featurize_and_score
-from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TRANSACTION_FIELDS
+from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS
 from txnrisk.sources.model_store import ModelBundle
 
 BODY = "_body"
@@ -29,17 +30,30 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _field(name: str) -> Column:
-    return F.try_variant_get(F.col(BODY), f"$.{name}", "variant")
+def _kind(name: str) -> Column:
+    return F.col(f"_k_{name}")
 
 
-def _kind(name: str) -> Column:
-    """JSON kind of a field: null when absent, VOID for JSON null."""
-    return F.schema_of_variant(_field(name))
+def _text(name: str) -> Column:
+    return F.col(f"_s_{name}")
+
 
+def _number(name: str) -> Column:
+    return F.col(f"_d_{name}")
 
-def _as(name: str, type_name: str) -> Column:
-    return F.try_variant_get(F.col(BODY), f"$.{name}", type_name)
+
+def _read_fields(calls: DataFrame, body_col: str) -> DataFrame:
+    """Each field's JSON kind (null when absent, VOID for null), text and number, read once."""
+    body = F.try_parse_json(F.col(body_col))
+    parsed = calls.withColumn(BODY, body)
+    cols = {"_is_object": F.coalesce(F.schema_of_variant(F.col(BODY)).startswith("OBJECT"), F.lit(False))}
+    for name in TRANSACTION_FIELDS:
+        path = f"$.{name}"
+        cols[f"_k_{name}"] = F.schema_of_variant(F.try_variant_get(F.col(BODY), path, "variant"))
+        cols[f"_s_{name}"] = F.try_variant_get(F.col(BODY), path, "string")
+        if name not in TEXT_FIELDS:
+            cols[f"_d_{name}"] = F.try_variant_get(F.col(BODY), path, "double")
+    return parsed.withColumns(cols).drop(BODY)
 
 
 def _is_number(kind: Column) -> Column:
@@ -47,9 +61,7 @@ def _is_number(kind: Column) -> Column:
 
 
 def _int_value(name: str) -> Column:
-    kind = _kind(name)
-    number = _as(name, "double")
-    text = _as(name, "string")
+    kind, number, text = _kind(name), _number(name), _text(name)
     whole_number = _is_number(kind) & (number == F.floor(number)) & (F.abs(number) <= 2147483647)
     from_number = F.when(whole_number, number.cast("int"))
     from_text = F.when((kind == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))
@@ -57,23 +69,18 @@ def _int_value(name: str) -> Column:
 
 
 def _money_value(name: str) -> Column:
-    kind = _kind(name)
-    text = _as(name, "string")
-    from_number = F.when(_is_number(kind), _as(name, "double"))
+    kind, text = _kind(name), _text(name)
+    from_number = F.when(_is_number(kind), _number(name))
     from_text = F.when((kind == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
     return F.coalesce(from_number, from_text)
 
 
-def _text_value(name: str) -> Column:
-    return F.when(_kind(name) == "STRING", _as(name, "string"))
-
-
 def _value(name: str) -> Column:
     if name in INT_FIELDS:
         return _int_value(name)
     if name in MONEY_FIELDS:
         return _money_value(name)
-    return _text_value(name)
+    return F.when(_kind(name) == "STRING", _text(name))
 
 
 def _violation(name: str) -> Column:
@@ -83,29 +90,24 @@ def _violation(name: str) -> Column:
     return F.when(~present | _value(name).isNull(), F.lit(name))
 
 
-def _with_body(calls: DataFrame, body_col: str) -> DataFrame:
-    return calls.withColumn(BODY, F.try_parse_json(F.col(body_col)))
-
-
-def _is_object() -> Column:
-    return F.coalesce(F.schema_of_variant(F.col(BODY)).startswith("OBJECT"), F.lit(False))
+def _checked(calls: DataFrame, body_col: str) -> DataFrame:
+    fields = _read_fields(calls, body_col)
+    field_checks = F.array_compact(F.array(*[_violation(name) for name in TRANSACTION_FIELDS]))
+    violations = F.when(F.col("_is_object"), field_checks).otherwise(F.array(F.lit("body")))
+    return fields.withColumn("violations", violations)
 
 
 def validate_requests(calls: DataFrame, id_col: str = "call_id", body_col: str = "body") -> DataFrame:
     """Per call: ``valid`` and the failing fields in record order ([] when none)."""
-    parsed = _with_body(calls, body_col)
-    field_checks = F.array_compact(F.array(*[_violation(name) for name in TRANSACTION_FIELDS]))
-    violations = F.when(_is_object(), field_checks).otherwise(F.array(F.lit("body")))
-    return parsed.select(id_col, violations.alias("violations")).select(
+    return _checked(calls, body_col).select(
         id_col, (F.size("violations") == 0).alias("valid"), "violations")
 
 
 def valid_requests(calls: DataFrame, id_col: str = "call_id", body_col: str = "body") -> DataFrame:
     """Valid requests as typed transaction rows (numeric strings read as numbers)."""
-    parsed = _with_body(calls, body_col)
-    field_checks = F.array_compact(F.array(*[_violation(name) for name in TRANSACTION_FIELDS]))
-    ok = _is_object() & (F.size(field_checks) == 0)
-    return parsed.filter(ok).select(id_col, *[_value(name).alias(name) for name in TRANSACTION_FIELDS])
+    checked = _checked(calls, body_col)
+    return rows_where(checked, F.size("violations") == 0,
+                      [F.col(id_col), *[_value(name).alias(name) for name in TRANSACTION_FIELDS]])
 
 
 def assign_variant(df: DataFrame, fraction: float, seed: int = 42, id_col: str = "call_id",

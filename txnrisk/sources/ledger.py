@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.rows import rows_where
 from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TRANSACTION_FIELDS
 
 # Accepted spellings, matched after trimming white space.
@@ -86,18 +87,18 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 def coerce_transactions(raw: DataFrame, id_col: str = "line_no") -> DataFrame:
     """Typed transaction rows for every line whose fields all convert."""
     typed = raw.withColumn("_failed", _first_failure())
-    return typed.filter(F.col("_failed").isNull()).select(
-        F.col(id_col), *[_converted(name).alias(name) for name in TRANSACTION_FIELDS]
-    )
+    return rows_where(typed, F.col("_failed").isNull(),
+                      [F.col(id_col), *[_converted(name).alias(name) for name in TRANSACTION_FIELDS]])
 
 
 def ledger_rejects(raw: DataFrame, id_col: str = "line_no") -> DataFrame:
     """Lines that do not convert: id, first failing field and its raw text."""
-    failed = raw.withColumn("field", _first_failure()).filter(F.col("field").isNotNull())
+    failed = raw.withColumn("field", _first_failure())
     raw_value = F.lit(None).cast("string")
     for name in TRANSACTION_FIELDS:
         raw_value = F.when(F.col("field") == name, F.col(name)).otherwise(raw_value)
-    return failed.select(F.col(id_col), "field", raw_value.alias("raw_value"))
+    return rows_where(failed, F.col("field").isNotNull(),
+                      [F.col(id_col), F.col("field"), raw_value.alias("raw_value")])
 
 
 def quarantine(raw: DataFrame, accepted_path: str, rejected_path: str,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.rows import rows_where
 from txnrisk.schema import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
 PARSED = "_record"
@@ -38,15 +39,15 @@ def usable(parsed: DataFrame) -> Column:
 
 def valid_rows(parsed: DataFrame, keep: tuple[str, ...] = ("msg_id", "record_ts")) -> DataFrame:
     """Usable records flattened to typed columns, after the kept landing columns."""
-    return parsed.filter(usable(parsed)).select(
-        *keep, *[F.col(f"{PARSED}.{name}").alias(name) for name in TRANSACTION_FIELDS]
-    )
+    return rows_where(parsed, usable(parsed), [
+        *[F.col(c) for c in keep], *[F.col(f"{PARSED}.{name}").alias(name) for name in TRANSACTION_FIELDS]
+    ])
 
 
 def dead_letters(parsed: DataFrame, keep: tuple[str, ...] = ("msg_id",),
                  value_col: str = "msg_value") -> DataFrame:
     """The exact complement of :func:`valid_rows`, as the original text payload."""
-    return parsed.filter(~usable(parsed)).select(*keep, payload_text(value_col).alias("value"))
+    return rows_where(parsed, ~usable(parsed), [*[F.col(c) for c in keep], payload_text(value_col).alias("value")])
 
 
 def parse_transaction_messages(messages: DataFrame) -> DataFrame:
