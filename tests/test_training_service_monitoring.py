@@ -105,3 +105,28 @@ def test_log_indexing_stream_equals_batch(spark, tmp_path):
     out = spark.read.parquet(str(tmp_path / "index"))
     assert out.count() == 7
     assert sorted(r["day"] for r in out.select("day").distinct().collect()) == ["2026.04.01", "2026.04.02"]
+
+
+def test_type_mapping_join_matches_first_appearance(spark):
+    from txnrisk.operators.models import apply_type_mapping, fit_type_mapping, type_code_list
+
+    rows = [(5, "DEBIT"), (1, " transfer"), (3, None), (2, "DEBIT"), (9, "CASH_IN"), (4, None)]
+    df = spark.createDataFrame(rows, "line_no bigint, type string")
+    mapping = fit_type_mapping(df)
+    codes = {r["type"]: r["code"] for r in mapping.collect()}
+    assert codes == {" transfer": 0, "DEBIT": 1, None: 2, "CASH_IN": 3}
+    assert type_code_list(mapping).first()["type_codes"] == [" transfer", "DEBIT", None, "CASH_IN"]
+    other = spark.createDataFrame([(1, "DEBIT"), (2, None), (3, "WIRE")], "line_no bigint, type string")
+    encoded = {r["line_no"]: r["type_encoded"] for r in apply_type_mapping(other, mapping).collect()}
+    assert encoded == {1: 1, 2: 2, 3: -1}
+
+
+def test_progress_recorder_is_bounded_and_flushes(spark, tmp_path):
+    from txnrisk.streaming.progress import ProgressRecorder
+
+    rec = ProgressRecorder(max_rows=3)
+    for i in range(5):
+        rec._rows.append(("q", "id", "run", i, "2026-04-01T00:00:00.000Z", 1, 1.0, 1.0, 10))
+    assert rec.table(spark).count() == 3
+    assert rec.flush(spark, str(tmp_path / "progress")) == 3 and rec.table(spark).count() == 0
+    assert spark.read.parquet(str(tmp_path / "progress")).count() == 3

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 100_000
+# Range boundaries are kept per group in the plan; groups are few (features, classes).
+MAX_GROUPS = 1_000
 
 
 def _range_index(order: Column, bounds: Sequence[float]) -> Column:
@@ -48,7 +50,12 @@ def range_partition(df: DataFrame, order_col: str, group_cols: Sequence[str] = (
                     rows_per_range: int = ROWS_PER_RANGE, accuracy: int = 100_000) -> DataFrame:
     """Add ``_range``: a range index that is monotone in ``order_col`` within each group."""
     groups = list(group_cols)
-    counts = df.groupBy(*groups).count().collect() if groups else [{"count": df.count()}]
+    if groups:
+        counts = df.groupBy(*groups).count().limit(MAX_GROUPS + 1).collect()
+        if len(counts) > MAX_GROUPS:
+            raise ValueError(f"running sums support at most {MAX_GROUPS} groups")
+    else:
+        counts = [{"count": df.count()}]
     n_max = max([r["count"] for r in counts], default=0)
     n_ranges = int(min(MAX_RANGES, max(1, math.ceil(n_max / rows_per_range))))
     if n_ranges == 1:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.features import with_features
 from txnrisk.operators import evaluation, training
-from txnrisk.operators.models import fit_type_mapping
+from txnrisk.operators.models import apply_type_mapping, fit_type_mapping, type_code_list
 from txnrisk.plans.common import ledger, registry
 from txnrisk.schema import FEATURE_COLUMNS, MONEY_FIELDS
 from txnrisk.sources.workspace import scratch_path
@@ -25,24 +25,23 @@ def class_weight(spark: SparkSession, root: str) -> DataFrame:
     return training.class_weight(training.stratified_split(ledger(spark, root)))
 
 
-def _training_frame(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def _training_frame(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """History with features, type codes learned in order of first appearance, and the split."""
-    history = ledger(spark, root)
-    mapping = fit_type_mapping(history).collect()
-    codes = [r["type"] for r in sorted(mapping, key=lambda r: r["code"])]
-    featured = with_features(history, codes)
+    history = ledger(spark, root).persist()
+    mapping = fit_type_mapping(history).persist()
+    featured = apply_type_mapping(with_features(history, []), mapping)
     split = training.stratified_split(featured).persist()
-    return split, codes
+    return split, mapping
 
 
 def _fit_and_score(spark: SparkSession, root: str, n_trees: int = 100):
-    split, codes = _training_frame(spark, root)
+    split, mapping = _training_frame(spark, root)
     weight = training.class_weight(split).first()
     train = split.filter(F.col("part") == "train")
     test = split.filter(F.col("part") == "test")
     model = training.fit(train, FEATURE_ORDER, weight["scale_pos_weight"], n_trees=n_trees)
     scored_test = training.predict_proba(model, test, FEATURE_ORDER)
-    return model, split, scored_test, weight, codes
+    return model, split, scored_test, weight, mapping
 
 
 def score_holdout_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +56,7 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
     with its feature order and type codes, a runs record with the
     parameters and metrics, and a registry row for the new version.
     """
-    model, split, scored_test, weight, codes = _fit_and_score(spark, root, n_trees)
+    model, split, scored_test, weight, mapping = _fit_and_score(spark, root, n_trees)
     latest = registry(spark, root).agg(F.max("model_version")).first()[0] or 0
     version = int(latest) + 1
     test = split.filter(F.col("part") == "test")
@@ -65,8 +64,10 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
         os.path.join(out_dir, "holdout"))
     model_path = os.path.join(out_dir, "models", f"v{version}")
     model.write().overwrite().save(os.path.join(model_path, "pipeline"))
-    spark.createDataFrame([(FEATURE_ORDER, codes)], "feature_cols array<string>, type_codes array<string>") \
+    codes = type_code_list(mapping)
+    codes.select(F.array(*[F.lit(c) for c in FEATURE_ORDER]).alias("feature_cols"), "type_codes") \
         .write.mode("overwrite").json(os.path.join(model_path, "feature_config"))
+    mapping.write.mode("overwrite").parquet(os.path.join(model_path, "type_mapping"))
     metrics = evaluation.evaluation_summary(scored_test)
     counts = split.agg(F.count_if(F.col("part") == "train").alias("n_train"),
                        F.count_if(F.col("part") == "test").alias("n_test"))
@@ -77,14 +78,14 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
         "auc_roc", "precision", "recall", "f1").persist()
     run.withColumns({"n_estimators": F.lit(n_trees), "max_depth": F.lit(6), "random_state": F.lit(42)}) \
         .write.mode("append").parquet(os.path.join(out_dir, "runs"))
-    spark.createDataFrame(
-        [(version, "txn-risk-gbt", "candidate", model_path, n_trees, 6, 0.3,
-          float(weight["scale_pos_weight"] or 1.0), FEATURE_ORDER, codes)],
-        "model_version int, model_name string, stage string, model_path string, n_trees int, "
-        "max_depth int, learning_rate double, scale_pos_weight double, feature_cols array<string>, "
-        "type_codes array<string>",
-    ).withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(
-        os.path.join(out_dir, "registry"))
+    codes.select(
+        F.lit(version).alias("model_version"), F.lit("txn-risk-gbt").alias("model_name"),
+        F.lit("candidate").alias("stage"), F.lit(model_path).alias("model_path"),
+        F.lit(n_trees).alias("n_trees"), F.lit(6).alias("max_depth"), F.lit(0.3).alias("learning_rate"),
+        F.lit(float(weight["scale_pos_weight"] or 1.0)).alias("scale_pos_weight"),
+        F.array(*[F.lit(c) for c in FEATURE_ORDER]).alias("feature_cols"), "type_codes",
+        F.current_timestamp().alias("created_at"),
+    ).write.mode("append").parquet(os.path.join(out_dir, "registry"))
     return run
 
 

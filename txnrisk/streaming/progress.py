@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -15,10 +16,15 @@ PROGRESS_SCHEMA = (
 
 
 class ProgressRecorder(StreamingQueryListener):
-    """Keeps one record per reported micro-batch (one small row each, on the driver)."""
+    """Keeps one small record per reported micro-batch, at most ``max_rows`` of them.
 
-    def __init__(self) -> None:
-        self._rows: list[tuple] = []
+    A long-running job calls :meth:`flush` now and then to append the
+    buffered records to a table and empty the buffer, so driver memory
+    stays bounded.
+    """
+
+    def __init__(self, max_rows: int = 100_000) -> None:
+        self._rows: deque = deque(maxlen=max_rows)
         self._lock = threading.Lock()
 
     def onQueryStarted(self, event) -> None:
@@ -40,15 +46,25 @@ class ProgressRecorder(StreamingQueryListener):
         pass
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Recorded progress; the timestamp is parsed to TIMESTAMP."""
+        """Buffered progress; the timestamp is parsed to TIMESTAMP."""
         with self._lock:
             rows = list(self._rows)
         df = spark.createDataFrame(rows, PROGRESS_SCHEMA)
         return df.withColumn("ts", df["ts"].cast("timestamp"))
 
+    def flush(self, spark: SparkSession, path: str) -> int:
+        """Append the buffered records to the Parquet table at ``path``; returns how many."""
+        with self._lock:
+            rows = list(self._rows)
+            self._rows.clear()
+        if rows:
+            df = spark.createDataFrame(rows, PROGRESS_SCHEMA)
+            df.withColumn("ts", df["ts"].cast("timestamp")).write.mode("append").parquet(path)
+        return len(rows)
+
 
-def record_progress(spark: SparkSession) -> ProgressRecorder:
+def record_progress(spark: SparkSession, max_rows: int = 100_000) -> ProgressRecorder:
     """Register a recorder on the session's stream manager and return it."""
-    recorder = ProgressRecorder()
+    recorder = ProgressRecorder(max_rows)
     spark.streams.addListener(recorder)
     return recorder
