@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from txnrisk.operators import reports
@@ -80,3 +81,20 @@ def test_report_formatting(spark):
     assert got[1]["percent_text"] == "12.3%"
     assert got[2]["amount_text"] is None and got[2]["percent_text"] == "100.0%"
     assert isinstance(pd.Timestamp(got[1]["msg_id"]), pd.Timestamp)
+
+
+def test_cut_top_k_equals_plain_top_k(spark, monkeypatch):
+    import txnrisk.operators.topk as topk
+
+    monkeypatch.setattr(topk, "DIRECT_ROWS", 10)
+    rows = [(i, dt.datetime(2026, 4, 1) + dt.timedelta(seconds=(i * 7919) % 5000), float(i), i % 3 == 0, 1.0)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "msg_id bigint, record_ts timestamp, amount double, fraud_flag boolean, "
+                                     "oldbalanceOrg double")
+    cut = [r["msg_id"] for r in reports.latest(df, 40).collect()]
+    plain = [r["msg_id"] for r in df.orderBy(F.col("record_ts").desc(), F.col("msg_id").desc()).limit(40).collect()]
+    assert cut == plain
+    sample = [r["msg_id"] for r in reports.sample_points(df, 25).collect()]
+    import hashlib
+    expected = sorted(range(3000), key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))[:25]
+    assert sample == expected

@@ -40,17 +40,20 @@ def drop_labels(df: DataFrame) -> DataFrame:
 
 
 def _long(df: DataFrame, cols: Sequence[str], side: str) -> DataFrame:
-    wide = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols])
-    long = wide.unpivot([], list(cols), "column_name", "value")
-    return long.filter(F.col("value").isNotNull() & ~F.isnan("value")).withColumn("_side", F.lit(side))
+    """(feature index, value, side) per non-null, non-NaN value; an int index keeps shuffled rows small."""
+    values = F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
+    long = df.select(F.posexplode(values).alias("_col", "value"))
+    return long.filter(F.col("value").isNotNull() & ~F.isnan("value")) \
+        .withColumn("_side", F.lit(side == "ref"))
 
 
 def value_counts(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows per (column, value) on each side; partial aggregation runs before the shuffle."""
     both = _long(ref, cols, "ref").unionByName(_long(cur, cols, "cur"))
-    return both.groupBy("column_name", "value").agg(
-        F.count_if(F.col("_side") == "ref").alias("ref_n"),
-        F.count_if(F.col("_side") == "cur").alias("cur_n"))
+    counts = both.groupBy("_col", "value").agg(
+        F.count_if(F.col("_side")).alias("ref_n"), F.count_if(~F.col("_side")).alias("cur_n"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return counts.select(F.element_at(names, F.col("_col") + 1).alias("column_name"), "value", "ref_n", "cur_n")
 
 
 def _xlogx_ratio(p: Column, m: Column) -> Column:
@@ -234,9 +237,11 @@ def approx_ks(ref: DataFrame, cur: DataFrame, cols: Sequence[str], levels: int =
     """
     qs = [i / levels for i in range(1, levels + 1)]
     both = _long(ref, cols, "ref").unionByName(_long(cur, cols, "cur"))
-    sk = both.groupBy("column_name").agg(
-        F.percentile_approx(F.when(F.col("_side") == "ref", F.col("value")), qs, accuracy).alias("qr"),
-        F.percentile_approx(F.when(F.col("_side") == "cur", F.col("value")), qs, accuracy).alias("qc"))
+    names = F.array(*[F.lit(c) for c in cols])
+    sk = both.groupBy("_col").agg(
+        F.percentile_approx(F.when(F.col("_side"), F.col("value")), qs, accuracy).alias("qr"),
+        F.percentile_approx(F.when(~F.col("_side"), F.col("value")), qs, accuracy).alias("qc"),
+    ).withColumn("column_name", F.element_at(names, F.col("_col") + 1))
     k = float(levels)
 
     def cdf(arr: str, x: Column) -> Column:

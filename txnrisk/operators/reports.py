@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions.decisions import alert_badge, risk_band
 from txnrisk.functions.hashing import seeded_md5
+from txnrisk.operators.topk import top_k_by_hash, top_k_desc
 
 TIME_COL = "record_ts"
 ID_COL = "msg_id"
@@ -181,7 +182,7 @@ def _newest_first(time_col: str, id_col: str) -> list[Column]:
 
 def latest(df: DataFrame, n: int = 10000, time_col: str = TIME_COL, id_col: str = ID_COL) -> DataFrame:
     """The ``n`` newest rows, taken before any filter."""
-    return df.orderBy(*_newest_first(time_col, id_col)).limit(n)
+    return top_k_desc(df, n, F.col(time_col), _newest_first(time_col, id_col))
 
 
 def explorer(df: DataFrame, types: Sequence[str] | None = ("TRANSFER", "CASH_OUT"),
@@ -227,8 +228,8 @@ def sample_points(df: DataFrame, n: int = 1000, seed: int = DEFAULT_CONFIG.sampl
                   id_col: str = ID_COL) -> DataFrame:
     """Exactly min(n, rows) rows, repeatably: ordered by md5('<seed>:<id>')."""
     h = seeded_md5(seed, F.col(id_col))
-    return df.select(id_col, "oldbalanceOrg", "amount", "fraud_flag", h.alias("_h")) \
-        .orderBy("_h", id_col).limit(n).drop("_h")
+    rows = df.select(id_col, "oldbalanceOrg", "amount", "fraud_flag", h.alias("_h"))
+    return top_k_by_hash(rows, n, F.col("_h"), [F.col("_h"), F.col(id_col)]).drop("_h")
 
 
 def approx_score_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
