@@ -109,3 +109,19 @@ def test_batch_window_metrics_amount_rules(spark):
     assert got[(0, "A")]["total_amount"] is None and got[(0, "A")]["fraud_count"] == 1
     assert got[(5, None)]["total_amount"] != got[(5, None)]["total_amount"]  # NaN
     assert got[(5, None)]["total_transactions"] == 2
+
+
+def test_compacted_log_gives_the_same_current_metrics(spark, fixed_model, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, [[(m, _record(1, 10.0 * m))] for m in (1, 2, 6, 3, 20)])
+    paths = job.StreamPaths.under(str(tmp_path / "out"))
+    job.run_stream_job(_stream(spark, landing), fixed_model, paths, trigger={"availableNow": True})
+    before = job.current_window_metrics(spark, paths.window_metrics)
+    compacted = str(tmp_path / "compacted")
+    job.compact_window_metrics(spark, paths.window_metrics, compacted, before_batch=3)
+    merged = spark.read.parquet(compacted).unionByName(
+        spark.read.parquet(paths.window_metrics).filter(F.col("batch_id") >= 3))
+    values = ["total_transactions", "fraud_count", "avg_fraud_score", "total_amount"]
+    after = merged.groupBy("window", "type").agg(F.max_by(F.struct(*values), "batch_id").alias("v")) \
+        .select("window", "type", *[F.col(f"v.{c}").alias(c) for c in values])
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0

@@ -29,6 +29,11 @@ def _counts(pred: Column, label: Column) -> list[Column]:
     ]
 
 
+def predict_label(threshold: float = 0.5, score_col: str = SCORE) -> Column:
+    """Predicted class: 1 when the probability is strictly above ``threshold``, else 0."""
+    return F.when(F.col(score_col) > F.lit(threshold), 1).otherwise(0)
+
+
 def confusion_matrix(df: DataFrame, threshold: float = 0.5, score_col: str = SCORE,
                      label_col: str = LABEL) -> DataFrame:
     """tn, fp, fn, tp of ``score > threshold`` against the label."""

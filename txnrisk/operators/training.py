@@ -109,3 +109,14 @@ def predict_proba(model: PipelineModel, df: DataFrame, feature_cols: list[str],
     out = model.transform(prepared)
     return out.withColumn(output, vector_to_array(F.col("_probability"))[1]) \
         .drop("_features", "_raw", "_probability", "_prediction", *inputs)
+
+
+def write_holdout(test: DataFrame, path: str, feature_cols: list[str], label_col: str = "isFraud",
+                  id_col: str = "line_no") -> None:
+    """Save the test part as one table of id, features and label (rows stay aligned by id)."""
+    test.select(id_col, *feature_cols, label_col).write.mode("overwrite").parquet(path)
+
+
+def read_holdout(spark, path: str) -> DataFrame:
+    """Reload a holdout written by :func:`write_holdout`."""
+    return spark.read.parquet(path)

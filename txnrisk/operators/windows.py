@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 
 
+def with_lateness(df: DataFrame, time_col: str = "record_ts",
+                  cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bound window state: rows for windows already behind the watermark are dropped."""
+    return df.withWatermark(time_col, cfg.watermark_delay)
+
+
 def window_metrics(scored: DataFrame, time_col: str = "record_ts",
                    cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per tumbling window of ``time_col`` and type: rows, flagged rows, mean score, amount.

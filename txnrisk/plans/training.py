@@ -60,8 +60,7 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
     latest = registry(spark, root).agg(F.max("model_version")).first()[0] or 0
     version = int(latest) + 1
     test = split.filter(F.col("part") == "test")
-    test.select("line_no", *FEATURE_ORDER, "isFraud").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "holdout"))
+    training.write_holdout(test, os.path.join(out_dir, "holdout"), FEATURE_ORDER)
     model_path = os.path.join(out_dir, "models", f"v{version}")
     model.write().overwrite().save(os.path.join(model_path, "pipeline"))
     codes = type_code_list(mapping)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators.scoring import score_transactions
-from txnrisk.operators.windows import window_metrics
+from txnrisk.operators.windows import window_metrics, with_lateness
 from txnrisk.schema import SCORED_SCHEMA, WINDOW_METRICS_SCHEMA
 from txnrisk.sources import messages as msg
 from txnrisk.sources.model_store import ModelBundle
@@ -99,10 +99,39 @@ def dead_letter_rows(source: DataFrame) -> DataFrame:
 def window_metric_rows(source: DataFrame, bundle: ModelBundle, cfg: RiskConfig = DEFAULT_CONFIG,
                        time_col: str = "record_ts") -> DataFrame:
     """Windowed metrics under the watermark; state of closed windows is dropped."""
-    scored = scored_rows(source, bundle, cfg).withWatermark(time_col, cfg.watermark_delay)
+    scored = with_lateness(scored_rows(source, bundle, cfg), time_col, cfg)
     return window_metrics(scored, time_col, cfg)
 
 
+def _start_sink(frame: DataFrame, name: str, out: str, checkpoint: str, mode: str,
+                trigger: dict | None, writer: Callable[[DataFrame, int], None] | None) -> StreamingQuery:
+    return (frame.writeStream.queryName(name).outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(writer or batch_writer(out))
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def write_dead_letters(source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                       writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Append rejected payloads (id and text value) to their own sink."""
+    return _start_sink(dead_letter_rows(source), "dead_letter_sink", path, checkpoint, "append", trigger, writer)
+
+
+def write_scored(source: DataFrame, bundle: ModelBundle, path: str, checkpoint: str,
+                 cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
+                 writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Append each scored micro-batch to the scored store."""
+    return _start_sink(scored_rows(source, bundle, cfg), "scored_sink", path, checkpoint, "append", trigger, writer)
+
+
+def write_window_metrics(source: DataFrame, bundle: ModelBundle, path: str, checkpoint: str,
+                         cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
+                         writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Emit changed window rows each micro-batch (update mode)."""
+    return _start_sink(window_metric_rows(source, bundle, cfg), "window_metrics", path, checkpoint,
+                       "update", trigger, writer)
+
+
 SINK_NAMES = ("dead_letter_sink", "scored_sink", "window_metrics")
 
 
@@ -117,19 +146,16 @@ def start_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
     example a MongoDB or Kafka writer); the default writes idempotent
     Parquet folders per micro-batch.
     """
-    trig = trigger or {"processingTime": "10 seconds"}
     specs = [
         ("dead_letter_sink", dead_letter_rows(source), paths.dead_letters, "append"),
         ("scored_sink", scored_rows(source, bundle, cfg), paths.scored, "append"),
         ("window_metrics", window_metric_rows(source, bundle, cfg), paths.window_metrics, "update"),
     ]
-    queries = []
-    for name, frame, out, mode in specs:
-        writer = (frame.writeStream.queryName(f"{name_prefix}{name}").outputMode(mode)
-                  .option("checkpointLocation", os.path.join(paths.checkpoints, name))
-                  .foreachBatch((writers or {}).get(name) or batch_writer(out)).trigger(**trig))
-        queries.append(writer.start())
-    return queries
+    return [
+        _start_sink(frame, f"{name_prefix}{name}", out, os.path.join(paths.checkpoints, name), mode,
+                    trigger, (writers or {}).get(name))
+        for name, frame, out, mode in specs
+    ]
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
@@ -174,6 +200,24 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def compact_window_metrics(spark: SparkSession, path: str, compacted: str, before_batch: int) -> None:
+    """Fold the emissions of micro-batches below ``before_batch`` into one table.
+
+    Windows closed by the watermark never change again, so a long-running
+    job can periodically replace its old emission folders by their merged
+    rows (later emission wins) and keep :func:`current_window_metrics`
+    reading a small log. The compacted table carries the last batch id it
+    covers, so merging it with newer emissions stays correct.
+    """
+    schema = T.StructType(WINDOW_METRICS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    old = spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < before_batch)
+    values = [c for c in WINDOW_METRICS_SCHEMA.fieldNames() if c not in ("window", "type")]
+    latest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id"))
+    old.groupBy("window", "type").agg(latest.alias("_v")).select(
+        "window", "type", *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id")
+    ).write.mode("overwrite").parquet(compacted)
+
+
 def current_window_metrics(spark: SparkSession, path: str) -> DataFrame:
     """One current row per window and type: the latest micro-batch's emission wins.
 
