@@ -41,11 +41,29 @@ def bundle(spark: SparkSession, root: str, stage: str | None = "champion",
         return _BUNDLES[key]
 
 
-def ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Typed history: every ledger line whose fields convert."""
+def convert_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger line whose fields convert, typed (the ingest job itself)."""
     return coerce_transactions(spread(read_table(spark, root, "ledger_rows")))
 
 
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Typed history, converted once per application and read back as a table.
+
+    The conversion (trimming, pattern checks, casts of every field) runs
+    once; features, training, evaluation and drift read the typed table.
+    """
+    from txnrisk.sources.workspace import scratch_path
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(root), "ledger")
+    with _STORES_LOCK:
+        path = _STORES.get(key)
+        if path is None:
+            path = scratch_path(spark, "typed-ledger")
+            convert_ledger(spark, root).write.parquet(path)
+            _STORES[key] = path
+    return spark.read.parquet(path)
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "payment_messages")
 

@@ -28,13 +28,17 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:nan|infinity)$"
 
 
+# White space ignored around numbers: the characters of the regex class \s.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _trimmed(name: str) -> Column:
-    return F.regexp_replace(F.col(name), r"^\s+|\s+$", "")
+    return F.trim(F.col(name), F.lit(WHITE_SPACE))
 
 
 def _int_value(name: str) -> Column:
     text = _trimmed(name)
-    return F.when(text.rlike(INTEGER_PATTERN), F.expr(f"try_cast(regexp_replace(`{name}`, '^\\\\s+|\\\\s+$', '') AS INT)"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
 def _money_value(name: str) -> Column:
