@@ -1,4 +1,4 @@
-"""Row selection that keeps expensive shared expressions evaluated once."""
+"""Row selection and combination helpers that keep plans lean."""
 
 from __future__ import annotations
 
@@ -17,3 +17,18 @@ def rows_where(df: DataFrame, condition: Column, columns: Sequence[Column]) -> D
     through a generator keeps one evaluation per row.
     """
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Side by side columns of several single-row results, as one row.
+
+    Each frame contributes its own columns; the rows are stacked and each
+    column keeps its one non-null value, so no join is needed.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    names = []
+    for f in frames:
+        names += [c for c in f.columns if c not in names]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])

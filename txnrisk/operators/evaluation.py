@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.rows import one_row
 from txnrisk.operators.ordered import _range_index, prefix_before
 
 LABEL = "isFraud"
@@ -144,6 +145,4 @@ def evaluation_summary(scored: DataFrame, threshold: float = 0.5, score_col: str
     pred = F.coalesce(F.col(score_col) > F.lit(threshold), F.lit(False))
     cm = binary.agg(F.count(F.lit(1)).alias("rows"), *_counts(pred, F.col("_y")))
     cm = cm.withColumns(prf_columns(F.col("tp"), F.col("fp"), F.col("fn")))
-    auc = roc_auc(binary, score_col, "_y")
-    # Both sides are single aggregated rows.
-    return cm.withColumn("_k", F.lit(1)).join(auc.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return one_row(cm, roc_auc(binary, score_col, "_y"))

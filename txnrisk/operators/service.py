@@ -128,6 +128,9 @@ def predict(requests: DataFrame, champion: ModelBundle, challenger: ModelBundle
     applied, as in the online service.
     """
     routed = assign_variant(requests, fraction, seed, id_col, challenger is not None)
+    if challenger is not None and not routed.isStreaming:
+        # Both branches read the validated requests; parse the bodies once.
+        routed = routed.persist()
     branches = [("champion", champion)] + ([("challenger", challenger)] if challenger else [])
     out = None
     for name, model in branches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.rows import one_row
 from txnrisk.operators import evaluation
 from txnrisk.operators.scoring import featurize_and_score
 from txnrisk.plans.common import bundle, ledger, scored, stream_rows
@@ -50,9 +51,7 @@ def champion_challenger_comparison(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.abs(F.col("p_champion") - F.col("p_challenger"))).alias("mean_abs_difference"))
     auc_c = evaluation.roc_auc(both, "p_champion").select(F.col("auc_roc").alias("champion_auc"))
     auc_h = evaluation.roc_auc(both, "p_challenger").select(F.col("auc_roc").alias("challenger_auc"))
-    # Each side is a single aggregated row.
-    return summary.withColumn("_k", F.lit(1)) \
-        .join(auc_c.withColumn("_k", F.lit(1)), "_k").join(auc_h.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return one_row(summary, auc_c, auc_h)
 
 
 def champion_inputs() -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import with_features
+from txnrisk.functions.rows import one_row
 from txnrisk.operators import evaluation, training
 from txnrisk.operators.models import apply_type_mapping, fit_type_mapping, type_code_list
 from txnrisk.plans.common import ledger, registry
@@ -70,8 +71,7 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
     metrics = evaluation.evaluation_summary(scored_test)
     counts = split.agg(F.count_if(F.col("part") == "train").alias("n_train"),
                        F.count_if(F.col("part") == "test").alias("n_test"))
-    # Both sides are single aggregated rows.
-    run = counts.withColumn("_k", F.lit(1)).join(metrics.withColumn("_k", F.lit(1)), "_k").select(
+    run = one_row(counts, metrics).select(
         F.lit(version).alias("model_version"), "n_train", "n_test",
         F.lit(weight["scale_pos_weight"]).cast("double").alias("scale_pos_weight"),
         "auc_roc", "precision", "recall", "f1").persist()
