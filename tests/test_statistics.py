@@ -25,6 +25,8 @@ def test_prefix_sums_match_cumsum_across_ranges(spark):
                         with_next=True).orderBy("v").collect()
     expected = np.concatenate([[0], np.cumsum(w)[:-1]])
     assert [r["below"] for r in out] == list(expected)
+    running_max = [None] + list(np.maximum.accumulate(w)[:-1])
+    assert [r["mx"] for r in out] == running_max
     assert [r["_next"] for r in out][:-1] == list(vals[1:]) and out[-1]["_next"] is None
 
 

@@ -137,6 +137,9 @@ def _empty_side() -> Column:
 
 def test_results(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Every test's statistic, p-value and verdict per column (one row per column)."""
+    from txnrisk.session import ship_package
+
+    ship_package(ref.sparkSession)
     base = column_statistics(ref, cur, cols)
     all_cols = ref.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     s = all_cols.join(F.broadcast(base), "column_name", "left")

@@ -111,6 +111,9 @@ def _traverse_block(bundle: ModelBundle, x: np.ndarray) -> np.ndarray:
 
 def probability_udf(df: DataFrame, bundle: ModelBundle) -> Column:
     """fraud_probability through an Arrow-batched pandas UDF."""
+    from txnrisk.session import ship_package
+
+    ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(bundle)
 
     @F.pandas_udf(T.DoubleType())

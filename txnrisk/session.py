@@ -26,3 +26,31 @@ def build_session(master: str | None = None, app_name: str = "txnrisk",
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    The vectorised scorer and the statistics helpers run in Python workers.
+    The package is zipped on the driver and distributed with
+    ``SparkContext.addPyFile``, the programmatic form of ``--py-files``;
+    a cluster that already has the package installed is unaffected.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import txnrisk
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(txnrisk.__file__))
+    staging = tempfile.mkdtemp(prefix="txnrisk-code-")
+    archive = shutil.make_archive(os.path.join(staging, "txnrisk"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="txnrisk")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
