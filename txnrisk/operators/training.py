@@ -16,12 +16,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.functions.hashing import seeded_md5
 
@@ -120,3 +123,46 @@ def write_holdout(test: DataFrame, path: str, feature_cols: list[str], label_col
 def read_holdout(spark, path: str) -> DataFrame:
     """Reload a holdout written by :func:`write_holdout`."""
     return spark.read.parquet(path)
+
+
+@F.pandas_udf(T.FloatType())
+def _just_above(t: pd.Series) -> pd.Series:
+    """Smallest float32 above the largest float32 <= t: f32(x) < it exactly when f32(x) <= t."""
+    v = t.to_numpy(dtype=np.float64, na_value=np.nan)
+    f = v.astype(np.float32)
+    down = np.where(f.astype(np.float64) > v, np.nextafter(f, np.float32(-np.inf)), f)
+    return pd.Series(np.nextafter(down, np.float32(np.inf)), dtype="float32")
+
+
+def export_tree_nodes(spark, model: PipelineModel, model_path: str, feature_cols: list[str],
+                      version: int) -> DataFrame:
+    """The fitted trees as node-table rows that the pipeline's own scorer reads.
+
+    Reads the tree data MLlib saved under ``model_path``. MLlib sends
+    ``x <= t`` left and predicts ``sigmoid(2 * sum(weight * leaf))``, so a
+    leaf becomes ``2 * weight * prediction`` (with ``base_score`` 0.5) and a
+    threshold becomes the float32 bound that keeps ``x <= t`` on the yes
+    side. Missing inputs follow the left branch, where the training
+    sentinel lands.
+    """
+    from txnrisk.session import ship_package
+
+    gbt = model.stages[-1]
+    ship_package(spark)
+    stage_dir = f"{model_path}/stages/{len(model.stages) - 1}_{gbt.uid}"
+    data = spark.read.parquet(f"{stage_dir}/data").select("treeID", "nodeData.*")
+    weights = F.array(*[F.lit(float(w)) for w in gbt.treeWeights])
+    names = F.array(*[F.lit(c) for c in feature_cols])
+    leaf = F.col("leftChild") < 0
+    return data.select(
+        (F.lit(version).cast("long") * 1_000_000_000_000 + F.col("treeID").cast("long") * 1_000_000
+         + F.col("id")).alias("node_uid"),
+        F.lit(version).cast("int").alias("model_version"),
+        F.col("treeID").alias("tree"), F.col("id").alias("node"),
+        F.when(~leaf, F.element_at(names, F.col("split.featureIndex") + 1)).alias("feature"),
+        F.when(~leaf, _just_above(F.try_element_at(F.col("split.leftCategoriesOrThreshold"), F.lit(1)))).alias("threshold"),
+        F.when(~leaf, F.col("leftChild")).alias("yes_node"),
+        F.when(~leaf, F.col("rightChild")).alias("no_node"),
+        F.when(~leaf, F.col("leftChild")).alias("missing_node"),
+        F.when(leaf, 2.0 * F.element_at(weights, F.col("treeID") + 1) * F.col("prediction")).alias("leaf_value"),
+    )

@@ -63,7 +63,10 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
     test = split.filter(F.col("part") == "test")
     training.write_holdout(test, os.path.join(out_dir, "holdout"), FEATURE_ORDER)
     model_path = os.path.join(out_dir, "models", f"v{version}")
-    model.write().overwrite().save(os.path.join(model_path, "pipeline"))
+    pipeline_path = os.path.join(model_path, "pipeline")
+    model.write().overwrite().save(pipeline_path)
+    training.export_tree_nodes(spark, model, pipeline_path, FEATURE_ORDER, version) \
+        .write.mode("append").parquet(os.path.join(out_dir, "model_nodes"))
     codes = type_code_list(mapping)
     codes.select(F.array(*[F.lit(c) for c in FEATURE_ORDER]).alias("feature_cols"), "type_codes") \
         .write.mode("overwrite").json(os.path.join(model_path, "feature_config"))
@@ -77,13 +80,17 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
         "auc_roc", "precision", "recall", "f1").persist()
     run.withColumns({"n_estimators": F.lit(n_trees), "max_depth": F.lit(6), "random_state": F.lit(42)}) \
         .write.mode("append").parquet(os.path.join(out_dir, "runs"))
+    # Registry row in the same layout as the published registry; the node table
+    # above makes the new version scorable by the stream job (base_score 0.5:
+    # the MLlib margin is carried by the exported leaves).
     codes.select(
         F.lit(version).alias("model_version"), F.lit("txn-risk-gbt").alias("model_name"),
-        F.lit("candidate").alias("stage"), F.lit(model_path).alias("model_path"),
+        F.lit("candidate").alias("stage"), F.current_timestamp().alias("created_at"),
         F.lit(n_trees).alias("n_trees"), F.lit(6).alias("max_depth"), F.lit(0.3).alias("learning_rate"),
+        F.lit(0.5).alias("base_score"),
         F.lit(float(weight["scale_pos_weight"] or 1.0)).alias("scale_pos_weight"),
         F.array(*[F.lit(c) for c in FEATURE_ORDER]).alias("feature_cols"), "type_codes",
-        F.current_timestamp().alias("created_at"),
+        F.lit(model_path).alias("notes"),
     ).write.mode("append").parquet(os.path.join(out_dir, "registry"))
     return run
 
