@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 import pytest
 
@@ -42,8 +41,6 @@ def test_headline_aggregates(spark):
 def test_grouped_reports_match_pandas(spark):
     df = _scored(spark)
     pdf = df.toPandas()
-    flagged = pdf["fraud_flag"].fillna(False).astype(bool)
-    real = pdf["amount"].notna() & ~pdf["amount"].isna()
     by_type = {r["type"]: r for r in reports.fraud_rate_by_type(df).collect()}
     for t, g in pdf[pdf["type"].notna()].groupby("type"):
         f = g["fraud_flag"].fillna(False).astype(bool)
@@ -57,7 +54,7 @@ def test_grouped_reports_match_pandas(spark):
     assert by_bin[49] == 1 and by_bin[45] == 2 and by_bin[0] == 1
     badges = {r["badge"]: r["rows"] for r in reports.alert_badge_counts(df).collect()}
     assert badges == {"HIGH": 3, "MED": 1, "LOW": 1}
-    assert real.sum() >= 0 and flagged.sum() == 5
+    assert int(pdf["fraud_flag"].fillna(False).astype(bool).sum()) == 5
 
 
 def test_top_k_and_sampling(spark):
@@ -77,10 +74,10 @@ def test_report_formatting(spark):
     df = spark.createDataFrame(rows, "msg_id bigint, record_ts timestamp, amount double, fraud_probability double")
     got = {r["msg_id"]: r for r in reports.format_report_fields(df).collect()}
     assert got[1]["amount_whole"] == "$1,235" and got[1]["time_text"] == "07:05:09"
-    assert got[1]["probability_text"] == "0.1235" or got[1]["probability_text"] == "0.1234"
+    # 0.12345 is stored as 0.123450000000000004..., so it rounds up.
+    assert got[1]["probability_text"] == "0.1235"
     assert got[1]["percent_text"] == "12.3%"
     assert got[2]["amount_text"] is None and got[2]["percent_text"] == "100.0%"
-    assert isinstance(pd.Timestamp(got[1]["msg_id"]), pd.Timestamp)
 
 
 def test_cut_top_k_equals_plain_top_k(spark, monkeypatch):

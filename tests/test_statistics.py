@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from txnrisk.functions import stats
 from txnrisk.operators import drift, evaluation

@@ -1,6 +1,5 @@
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators.scoring import featurize_and_score
