@@ -39,6 +39,7 @@ def _norm(rows):
     (ledger.fit_type_mapping, ledger.TYPE_CODES_BY_FIRST_LINE_SQL),
     (ledger.transaction_features, ledger.TRANSACTION_FEATURES_SQL),
     (ledger.score_ledger_batch, ledger.SCORED_LEDGER_SQL),
+    (ledger.model_bundle_summary, ledger.MODEL_BUNDLE_SUMMARY_SQL),
     (monitoring.stream_progress_metrics, monitoring.LATEST_PROGRESS_PER_BATCH_SQL),
     (monitoring.stream_health_by_query, monitoring.STREAM_HEALTH_SQL),
     (monitoring.container_log_health, monitoring.CONTAINER_LOG_HEALTH_SQL),
