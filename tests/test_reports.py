@@ -95,3 +95,23 @@ def test_cut_top_k_equals_plain_top_k(spark, monkeypatch):
     import hashlib
     expected = sorted(range(3000), key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))[:25]
     assert sample == expected
+
+
+def test_approximate_quantiles_stay_within_rank_error(spark):
+    import math
+
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    ps = np.round(rng.beta(0.5, 3.0, 5000), 4)  # ties on purpose
+    types = rng.choice(["A", "B", None], 5000, p=[0.7, 0.25, 0.05])
+    df = spark.createDataFrame([(None if t is None else str(t), float(p)) for t, p in zip(types, ps)],
+                               "type string, fraud_probability double")
+    for r in reports.approx_score_quantiles(df).collect():
+        vals = np.sort(ps[types == r["type"]] if r["type"] is not None else ps[[t is None for t in types]])
+        n = len(vals)
+        assert r["rows"] == n
+        for q, got in ((0.5, r["q50"]), (0.9, r["q90"]), (0.99, r["q99"])):
+            target = math.ceil(q * n)
+            ranks = np.nonzero(vals == got)[0] + 1
+            assert len(ranks) > 0 and np.min(np.abs(ranks - target)) <= 0.01 * n
