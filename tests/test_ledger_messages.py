@@ -81,3 +81,25 @@ def test_publish_then_parse_round_trips(spark):
     back = parse_messages(published.withColumn("msg_value", F.col("msg_value").cast("binary")))
     back = back.select("line_no", "_record.*")
     assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
+
+
+def test_read_csv_then_convert(spark, tmp_path):
+    from txnrisk.operators.models import fit_type_mapping
+    from txnrisk.sources.ledger import read_transactions_csv
+
+    path = tmp_path / "ledger.csv"
+    path.write_text(
+        "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud\n"
+        "1,PAYMENT,9839.64,C1231006815,170136.0,160296.36,M1979787155,0.0,0.0,0,0\n"
+        "1, TRANSFER ,181.0,C1305486145,181.0,0.0,C553264065,0.0,0.0,1,\n"
+        "2,CASH_OUT,abc,C840083671,181.0,0.0,C38997010,21182.0,0.0,1,0\n"
+        "3,DEBIT,5.0,C1\n")
+    raw = read_transactions_csv(spark, str(path))
+    ok = coerce_transactions(raw).orderBy("line_no").collect()
+    bad = ledger_rejects(raw).orderBy("line_no").collect()
+    assert [r["type"] for r in ok] == ["PAYMENT", " TRANSFER "]
+    assert ok[1]["isFlaggedFraud"] == 0 and ok[1]["isFraud"] == 1
+    assert [(r["field"], r["raw_value"]) for r in bad] == [("amount", "abc"), ("oldbalanceOrg", None)]
+    codes = {r["type"]: r["code"] for r in fit_type_mapping(raw.filter("line_no IS NOT NULL"))
+             .collect()}
+    assert codes["PAYMENT"] == 0 and codes[" TRANSFER "] == 1

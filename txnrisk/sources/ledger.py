@@ -82,9 +82,13 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed transaction CSV as text, one column per header field.
 
     Every field stays a string so that :func:`coerce_transactions` decides
-    what converts. ``line_no`` is a stable per-file line id.
+    what converts; short lines give null trailing fields. ``line_no`` is
+    unique and increases in file order (it is not dense), which is what
+    first-appearance ordering needs.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("mode", "PERMISSIVE").csv(path))
     return raw.withColumn("line_no", F.monotonically_increasing_id())
 
 
