@@ -115,9 +115,9 @@ def predict_proba(model: PipelineModel, df: DataFrame, feature_cols: list[str],
 
 
 def write_holdout(test: DataFrame, path: str, feature_cols: list[str], label_col: str = "isFraud",
-                  id_col: str = "line_no") -> None:
+                  id_col: str = "line_no", mode: str = "errorifexists") -> None:
     """Save the test part as one table of id, features and label (rows stay aligned by id)."""
-    test.select(id_col, *feature_cols, label_col).write.mode("overwrite").parquet(path)
+    test.select(id_col, *feature_cols, label_col).write.mode(mode).parquet(path)
 
 
 def read_holdout(spark, path: str) -> DataFrame:

@@ -64,13 +64,13 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
     training.write_holdout(test, os.path.join(out_dir, "holdout"), FEATURE_ORDER)
     model_path = os.path.join(out_dir, "models", f"v{version}")
     pipeline_path = os.path.join(model_path, "pipeline")
-    model.write().overwrite().save(pipeline_path)
+    model.write().save(pipeline_path)
     training.export_tree_nodes(spark, model, pipeline_path, FEATURE_ORDER, version) \
         .write.mode("append").parquet(os.path.join(out_dir, "model_nodes"))
     codes = type_code_list(mapping)
     codes.select(F.array(*[F.lit(c) for c in FEATURE_ORDER]).alias("feature_cols"), "type_codes") \
-        .write.mode("overwrite").json(os.path.join(model_path, "feature_config"))
-    mapping.write.mode("overwrite").parquet(os.path.join(model_path, "type_mapping"))
+        .write.json(os.path.join(model_path, "feature_config"))
+    mapping.write.parquet(os.path.join(model_path, "type_mapping"))
     metrics = evaluation.evaluation_summary(scored_test)
     counts = split.agg(F.count_if(F.col("part") == "train").alias("n_train"),
                        F.count_if(F.col("part") == "test").alias("n_test"))

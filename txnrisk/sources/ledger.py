@@ -110,7 +110,7 @@ def ledger_rejects(raw: DataFrame, id_col: str = "line_no") -> DataFrame:
 
 
 def quarantine(raw: DataFrame, accepted_path: str, rejected_path: str,
-               id_col: str = "line_no", mode: str = "overwrite") -> None:
+               id_col: str = "line_no", mode: str = "errorifexists") -> None:
     """Write the typed rows and the rejected lines as two tables."""
     coerce_transactions(raw, id_col).write.mode(mode).parquet(accepted_path)
     ledger_rejects(raw, id_col).write.mode(mode).parquet(rejected_path)

@@ -80,7 +80,7 @@ def encode_messages(df: DataFrame, id_col: str = "line_no") -> DataFrame:
 
 
 def write_messages(messages: DataFrame, sink: str, options: dict[str, str] | None = None,
-                   path: str | None = None) -> None:
+                   path: str | None = None, mode: str = "errorifexists") -> None:
     """Publish keyed messages in bulk to a Kafka topic or a folder.
 
     For ``sink='kafka'`` pass ``kafka.bootstrap.servers`` and ``topic`` in
@@ -98,4 +98,4 @@ def write_messages(messages: DataFrame, sink: str, options: dict[str, str] | Non
         opts.setdefault("kafka.compression.type", "lz4")
         out.write.format("kafka").options(**opts).save()
     else:
-        messages.write.format(sink).options(**opts).mode("overwrite").save(path)
+        messages.write.format(sink).options(**opts).mode(mode).save(path)

@@ -168,7 +168,7 @@ def load_bundle(registry: DataFrame, nodes: DataFrame, stage: str | None = None,
 
 
 def save_bundle(registry: DataFrame, nodes: DataFrame, version: int, path: str,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write one version's registry row and node table under ``path``.
 
     Thresholds stay FLOAT and leaf values DOUBLE, so a round trip changes

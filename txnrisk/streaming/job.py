@@ -78,7 +78,12 @@ def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str] |
 
 
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each micro-batch to ``path/batch_id=<id>``, replacing it."""
+    """A foreachBatch function writing each micro-batch to ``path/batch_id=<id>``.
+
+    The folder of one micro-batch is written only by that micro-batch; a
+    replay after a failure replaces it, which is what makes the sink
+    exactly-once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(os.path.join(path, f"batch_id={batch_id}"))
@@ -200,7 +205,8 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def compact_window_metrics(spark: SparkSession, path: str, compacted: str, before_batch: int) -> None:
+def compact_window_metrics(spark: SparkSession, path: str, compacted: str, before_batch: int,
+                           mode: str = "errorifexists") -> None:
     """Fold the emissions of micro-batches below ``before_batch`` into one table.
 
     Windows closed by the watermark never change again, so a long-running
@@ -215,7 +221,7 @@ def compact_window_metrics(spark: SparkSession, path: str, compacted: str, befor
     latest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id"))
     old.groupBy("window", "type").agg(latest.alias("_v")).select(
         "window", "type", *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id")
-    ).write.mode("overwrite").parquet(compacted)
+    ).write.mode(mode).parquet(compacted)
 
 
 def current_window_metrics(spark: SparkSession, path: str) -> DataFrame:
