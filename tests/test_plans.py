@@ -111,3 +111,17 @@ def test_published_messages_parse_back_to_accepted_rows(spark, data_dir):
     assert back.exceptAll(accepted).count() == 0 and accepted.exceptAll(back).count() == 0
     keys = published.join(accepted, "line_no").filter(~F.col("msg_key").eqNullSafe(F.col("nameOrig")))
     assert keys.count() == 0
+
+
+def test_text_times_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            days = sorted(r["day"] for r in monitoring.index_container_logs(spark, data_dir).select("day").distinct().collect())
+            hours = sorted(r["hour_start"].timestamp() for r in stream_batch.dead_letter_rate_by_hour(spark, data_dir).collect())
+            results.append((days, hours))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1]
