@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,19 @@ def _period_inputs(spark: SparkSession, root: str):
     return reference.persist(), current, cols
 
 
+_RESULTS: dict[tuple[str, str], tuple] = {}
+_RESULTS_LOCK = threading.Lock()
+
+
 def _results(spark: SparkSession, root: str):
-    reference, current, cols = _inputs(spark, root)
-    results = drift.test_results(reference, current, cols)
-    return results, reference.count(), cols
+    """Per-feature test table for history against stream, computed once per application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    with _RESULTS_LOCK:
+        if key not in _RESULTS:
+            reference, current, cols = _inputs(spark, root)
+            results = drift.test_results(reference, current, cols)
+            _RESULTS[key] = (results, reference.count(), cols)
+        return _RESULTS[key]
 
 
 def detect_feature_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC times, adaptive execution with skew
@@ -29,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "txnrisk",
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -46,11 +49,12 @@ def ship_package(spark: SparkSession) -> None:
     import txnrisk
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(txnrisk.__file__))
-    staging = tempfile.mkdtemp(prefix="txnrisk-code-")
-    archive = shutil.make_archive(os.path.join(staging, "txnrisk"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="txnrisk")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(txnrisk.__file__))
+        staging = tempfile.mkdtemp(prefix="txnrisk-code-")
+        archive = shutil.make_archive(os.path.join(staging, "txnrisk"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="txnrisk")
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
