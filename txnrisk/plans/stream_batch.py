@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import rule_engine_flag, rule_triggered
 from txnrisk.operators import landing, windows
-from txnrisk.plans.common import messages, score_messages, scored, stream_rows
+from txnrisk.plans.common import messages, scored, stream_rows
 from txnrisk.schema import SCORED_SCHEMA
 from txnrisk.sources import messages as msg
 
@@ -25,7 +25,8 @@ def dedupe_landed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
-    return score_messages(spark, root).select(*SCORED_SCHEMA.fieldNames())
+    """Every landed message scored; the rows are written once as the scored store and read back."""
+    return scored(spark, root).select(*SCORED_SCHEMA.fieldNames())
 
 
 def window_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
