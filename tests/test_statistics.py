@@ -45,6 +45,9 @@ def test_roc_auc_exact_with_ties(spark, rows_per_range, monkeypatch):
     assert abs(approx - got) <= 0.005
     one_class = spark.createDataFrame([(0.1, 0), (0.2, 0)], "fraud_probability double, isFraud int")
     assert evaluation.roc_auc(one_class).first()["auc_roc"] is None
+    assert evaluation.approx_roc_auc(one_class, buckets=50).first()["auc_roc"] is None
+    empty = one_class.limit(0)
+    assert evaluation.approx_roc_auc(empty, buckets=50).first()["auc_roc"] is None
 
 
 def test_confusion_and_sweep(spark):
