@@ -17,13 +17,13 @@ class PieceIds(dict):
     however large the vocabulary of the collection is.
     """
 
-    def __init__(self, tokenizer, convert, max_pieces: int = 400_000):
+    def __init__(self, tokenizer, convert, max_pieces: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.convert, self.max_pieces = tokenizer, convert, max_pieces
 
     def __missing__(self, piece):
         text = piece.decode("utf-8", "replace") if isinstance(piece, bytes) else piece
-        value = self.convert(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        value = self.convert(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         if len(self) >= self.max_pieces:
             self.clear()
         self[piece] = value

@@ -8,7 +8,7 @@ times the word's own count. Each worker tokenises a distinct word once.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,9 @@ from txnrisk.session import ship_package
 from txnrisk.sources.tables import read_table
 
 
-def count_tokens(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
+def count_tokens(documents: DataFrame, tokenizer_file: str, id_cols: Sequence[str] = ("doc_id",),
                  text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens``.
+    """One row per document: its ``id_cols``, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     The tokenizer must drop white space. Special tokens are not added; a
     special string inside a text counts as the library counts it. A null
@@ -32,24 +32,23 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     spark = documents.sparkSession
     ship_package(spark)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
-    id_type = documents.schema[id_col].dataType
-    schema = T.StructType([T.StructField(id_col, id_type), T.StructField("n_bytes", T.LongType(), False),
+    schema = T.StructType([*(documents.schema[c] for c in id_cols), T.StructField("n_bytes", T.LongType(), False),
                            T.StructField("n_tokens", T.LongType(), False)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = worker_pieces(tokenizer.value, len)
         for batch in batches:
             n_bytes, n_tokens = [], []
-            for text in batch.column(1):
+            for text in batch.columns[-1]:
                 text = text.as_py()
                 words = Counter(text.split())  # of bytes: splits at ASCII white space only
                 n_bytes.append(len(text))
                 n_tokens.append(sum(n * lengths[word] for word, n in words.items()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
-                names=[id_col, "n_bytes", "n_tokens"])
+                [*batch.columns[:-1], pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
+                names=[*id_cols, "n_bytes", "n_tokens"])
 
-    texts = documents.select(F.col(id_col), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("bytes"))
+    texts = documents.select(*id_cols, F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("bytes"))
     return texts.mapInArrow(count, schema)
 
 

@@ -169,8 +169,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     # One row per file, so the running sum is over a short table.
     files = spark.read.parquet(f"{path}/manifest").where("n_documents > 0")
+    tasks = max(1, files.count())
     before = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")
-    files = files.select("file", before.alias("before")).repartition("file")
+    files = files.select("file", before.alias("before")).repartition(tasks, "file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
