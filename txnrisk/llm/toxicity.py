@@ -141,6 +141,11 @@ def score_toxicity(documents: DataFrame, model: SparseModel, text_col: str = "te
     return documents.withColumn(score_col, score(F.col(text_col)))
 
 
+def drop_toxic(documents: DataFrame, model: SparseModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``documents`` whose score is below ``threshold``, with their own columns."""
+    return score_toxicity(documents, model, score_col="__toxicity").where(F.col("__toxicity") < threshold).drop("__toxicity")
+
+
 def held_out(id_col: str, folds: int) -> Column:
     """Whether the id falls into fold 1 of ``folds`` by the CRC-32 of its text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 1, F.lit(False))
