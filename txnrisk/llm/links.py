@@ -10,10 +10,11 @@ connected: rows that grow with the group, not with its pairs.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.stored import stored
+from txnrisk.llm.stored import ROW, stored
 
 
 def in_block_pairs(members: DataFrame, row: str, blocks: Column) -> DataFrame:
@@ -71,3 +72,50 @@ def connect(edges: DataFrame) -> DataFrame:
     roots = edges.select(F.col("b").alias("node")).distinct()
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(roots.select("node", F.col("node").alias("component"))))
+
+
+def block_sides(group: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Positions of the rows of both blocks of a pair, and whether they are the same block."""
+    own = group["own"].to_numpy()
+    low, high = group["low"][0].as_py(), group["high"][0].as_py()
+    return np.flatnonzero(own == low), np.flatnonzero(own == high), low == high
+
+
+def link_table(names: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """The links ``left`` to ``right`` between ``names`` as counts and connections: ``a``, ``b`` and ``links``.
+
+    A row with ``b`` null says how many rows ``a`` links with here, where
+    each name stands for as many rows as ``sizes`` says. A row with ``b``
+    says that ``a`` and ``b`` are connected.
+    """
+    links = np.zeros(len(names), np.int64)
+    np.add.at(links, left, sizes[right])
+    np.add.at(links, right, sizes[left])
+    root = forest(len(names), left, right)
+    counted, tied = np.flatnonzero(links), np.flatnonzero(root != np.arange(len(names)))
+    return pa.table({"a": np.concatenate([names[counted], names[tied]]),
+                     "b": pa.array([None] * len(counted) + names[root[tied]].tolist(), pa.int64()),
+                     "links": np.concatenate([links[counted], np.zeros(len(tied), np.int64)])})
+
+
+def summed_links(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``rep``, ``size`` and more) with ``n_links`` and ``component`` from the rows of :func:`link_table`.
+
+    A row also links with the other rows of its own class.
+    """
+    components = connect(links.where("b is not null").select("a", "b")).withColumnRenamed("node", "rep")
+    counts = links.where("b is null").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
+    return (classes.join(counts, "rep", "left").join(components, "rep", "left")
+            .withColumns({"n_links": F.col("size") - 1 + F.coalesce("links", F.lit(0)),
+                          "component": F.coalesce("component", "rep")}).drop("links", "size", "rep"))
+
+
+def name_components(rows: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` with ``component_id``, the smallest id of the ``component``, and ``kept`` for one row of each.
+
+    Null ids come last; of rows with the same smallest id the first is kept.
+    """
+    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col(ROW).alias("row")))
+    heads = rows.groupBy("component").agg(first.alias("head"))
+    return rows.join(heads, "component").select(
+        ROW, id_col, "n_links", F.col("head.id").alias("component_id"), (F.col("head.row") == F.col(ROW)).alias("kept"))
