@@ -71,6 +71,14 @@ def test_message_routing_partitions_input(spark):
     assert dead[16] is None and dead[12] == "not json"
 
 
+def test_text_after_the_object_makes_a_dead_letter(spark):
+    payloads = ['{"step":1}', '{"step":1} garbage', '{"step":1}{"step":2}', '{"step":1},{"step":2}', '[{"step":1}]', "", ' {"step":2}\n']
+    df = spark.createDataFrame([(i, bytearray(p.encode())) for i, p in enumerate(payloads)], "msg_id bigint, msg_value binary")
+    df = df.withColumn("record_ts", F.current_timestamp())
+    assert sorted(r["msg_id"] for r in parse_transaction_messages(df).collect()) == [0, 6]
+    assert sorted(r["msg_id"] for r in route_dead_letters(df).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_publish_then_parse_round_trips(spark):
     rows = [(1, 5, "TRANSFER", float("nan"), "C1", 1e7, 0.0, "C2", None, -0.0, 1, 0),
             (2, -1, None, 0.1, None, 1.5e-7, 123456789.123, "", 2.0, 3.0, 0, None)]
@@ -78,11 +86,23 @@ def test_publish_then_parse_round_trips(spark):
                                   "oldbalanceOrg double, newbalanceOrig double, nameDest string, "
                                   "oldbalanceDest double, newbalanceDest double, isFraud int, isFlaggedFraud int")
     published = encode_messages(typed)
+    values = {r["line_no"]: r["msg_value"] for r in published.collect()}
+    assert '"amount":NaN,' in values[1]
     back = parse_messages(published.withColumn("msg_value", F.col("msg_value").cast("binary")))
     back = back.select("line_no", "_record.*")
     assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
 
 
+def test_line_numbers_follow_file_order(spark, tmp_path):
+    from txnrisk.sources.ledger import read_transactions_csv
+
+    header = ",".join(HEADER[1:])
+    (tmp_path / "a.csv").write_text(header + "\n1,A\n2,B\n")
+    (tmp_path / "b.csv").write_text(header + "\n" + "".join(f"{i},C\n" for i in range(3, 400)))
+    steps = [int(r["step"]) for r in read_transactions_csv(spark, str(tmp_path)).orderBy("line_no").collect()]
+    assert steps == list(range(1, 400))
+
+
 def test_read_csv_then_convert(spark, tmp_path):
     from txnrisk.operators.models import fit_type_mapping
     from txnrisk.sources.ledger import read_transactions_csv

@@ -36,10 +36,17 @@ def test_last_lines_per_container_are_limited_before_the_shuffle(spark, data_dir
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_newest_rows_filter_reaches_the_scan(spark, tmp_path):
+    spark.range(5000).selectExpr("id AS msg_id", "timestamp_seconds(1775001600 + id * 60) AS record_ts") \
+        .write.parquet(str(tmp_path / "scored"))
+    plan = _plan(reports.latest(spark.read.parquet(str(tmp_path / "scored")), 30))
+    assert "GreaterThanOrEqual(record_ts" in plan.split("PushedFilters: ")[1].split("\n")[0]
+
+
 def test_report_aggregates_read_only_their_columns(spark, data_dir, tmp_path):
-    from txnrisk.plans.common import scored
+    from txnrisk.plans.common import scored_table
 
-    store = scored(spark, data_dir)
+    store = scored_table(spark, data_dir)
     plan = _plan(reports.fraud_exposure_by_type(store))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
     assert "nameOrig" not in read_schema and "msg_value" not in read_schema

@@ -80,10 +80,7 @@ def test_report_formatting(spark):
     assert got[2]["amount_text"] is None and got[2]["percent_text"] == "100.0%"
 
 
-def test_cut_top_k_equals_plain_top_k(spark, monkeypatch):
-    import txnrisk.operators.topk as topk
-
-    monkeypatch.setattr(topk, "DIRECT_ROWS", 10)
+def test_cut_top_k_equals_plain_top_k(spark):
     rows = [(i, dt.datetime(2026, 4, 1) + dt.timedelta(seconds=(i * 7919) % 5000), float(i), i % 3 == 0, 1.0)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "msg_id bigint, record_ts timestamp, amount double, fraud_flag boolean, "

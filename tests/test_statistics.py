@@ -20,7 +20,7 @@ def test_prefix_sums_match_cumsum_across_ranges(spark):
     vals = np.unique(rng.normal(size=3000))
     w = rng.integers(1, 5, size=len(vals))
     df = spark.createDataFrame([(float(v), int(x)) for v, x in zip(vals, w)], "v double, w long")
-    out = prefix_before(df, "v", {"below": ("sum", "w"), "mx": ("max", "w")}, rows_per_range=200,
+    out = prefix_before(df, "v", {"below": ("sum", "w"), "mx": ("max", "w")}, ranges=7,
                         with_next=True).orderBy("v").collect()
     expected = np.concatenate([[0], np.cumsum(w)[:-1]])
     assert [r["below"] for r in out] == list(expected)
@@ -29,11 +29,7 @@ def test_prefix_sums_match_cumsum_across_ranges(spark):
     assert [r["_next"] for r in out][:-1] == list(vals[1:]) and out[-1]["_next"] is None
 
 
-@pytest.mark.parametrize("rows_per_range", [10, 2_000_000])
-def test_roc_auc_exact_with_ties(spark, rows_per_range, monkeypatch):
-    import txnrisk.operators.ordered as ordered
-
-    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", rows_per_range)
+def test_roc_auc_exact_with_ties(spark):
     rng = np.random.default_rng(7)
     scores = np.round(rng.random(800), 2)  # many ties
     labels = (rng.random(800) < scores * 0.5).astype(int)
@@ -41,13 +37,13 @@ def test_roc_auc_exact_with_ties(spark, rows_per_range, monkeypatch):
     df = spark.createDataFrame(rows, "fraud_probability double, isFraud int")
     got = evaluation.roc_auc(df).first()["auc_roc"]
     assert got == pytest.approx(_brute_auc(scores, labels), abs=1e-12)
-    approx = evaluation.approx_roc_auc(df, buckets=50).first()["auc_roc"]
+    approx = evaluation.approx_roc_auc(df).first()["auc_roc"]
     assert abs(approx - got) <= 0.005
     one_class = spark.createDataFrame([(0.1, 0), (0.2, 0)], "fraud_probability double, isFraud int")
     assert evaluation.roc_auc(one_class).first()["auc_roc"] is None
-    assert evaluation.approx_roc_auc(one_class, buckets=50).first()["auc_roc"] is None
+    assert evaluation.approx_roc_auc(one_class).first()["auc_roc"] is None
     empty = one_class.limit(0)
-    assert evaluation.approx_roc_auc(empty, buckets=50).first()["auc_roc"] is None
+    assert evaluation.approx_roc_auc(empty).first()["auc_roc"] is None
 
 
 def test_confusion_and_sweep(spark):
@@ -74,10 +70,7 @@ def _np_wasserstein(a, b):
     return (np.abs(fa - fb)[:-1] * np.diff(xs)).sum() / max(np.std(a), 0.001)
 
 
-def test_drift_statistics_match_numpy(spark, monkeypatch):
-    import txnrisk.operators.ordered as ordered
-
-    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 50)
+def test_drift_statistics_match_numpy(spark):
     rng = np.random.default_rng(3)
     a = np.round(rng.normal(0, 1, 400), 3)
     b = np.round(rng.normal(0.3, 1.2, 300), 3)
@@ -117,6 +110,30 @@ def test_table_never_drifts_from_itself(spark):
     assert verdict["dataset_drift"] is False and verdict["columns"] == 2
 
 
+def test_drift_with_an_empty_side_has_no_statistic(spark):
+    full = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
+    holed = spark.createDataFrame([(None, 1.0), (float("nan"), 2.0)], "x double, y double")
+    for ref, cur in ((full, holed), (holed, full)):
+        res = drift.test_results(ref, cur, ["x", "y"])
+        for test in (drift.ks_drift, drift.wasserstein_drift, drift.chi_square_drift, drift.proportion_drift,
+                     drift.jensen_shannon_drift):
+            row = {r["column_name"]: r for r in test(res).collect()}.get("x")
+            assert row is None or (row["statistic"], row["p_value"], row["drift"]) == (None, None, False)
+        for size in (3, 5000):
+            got = {r["column_name"]: r for r in drift.detect_drift(res, size, ["x", "y"]).collect()}
+            assert got["x"]["statistic"] is None and got["x"]["drift"] is False
+            assert got["y"]["statistic"] is not None
+
+
+def test_infinite_values_do_not_drift_from_themselves(spark):
+    rows = [(float(v),) for v in (1, 2, 3, 4, 5, 6, 7)] + [(float("inf"),), (float("-inf"),)]
+    df = spark.createDataFrame(rows, "x double")
+    res = drift.test_results(df, df, ["x"])
+    for size in (9, 5000):
+        row = drift.detect_drift(res, size, ["x"]).first()
+        assert row["statistic"] == 0.0 and row["drift"] is False
+
+
 def test_tail_helpers():
     assert stats.kolmogorov_q(0.0) == 1.0
     assert stats.kolmogorov_q(1.36) == pytest.approx(0.0494, abs=5e-4)

@@ -125,3 +125,33 @@ def test_compacted_log_gives_the_same_current_metrics(spark, fixed_model, tmp_pa
     after = merged.groupBy("window", "type").agg(F.max_by(F.struct(*values), "batch_id").alias("v")) \
         .select("window", "type", *[F.col(f"v.{c}").alias(c) for c in values])
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_first_failed_sink_ends_a_continuous_job(spark, fixed_model, tmp_path):
+    import time
+
+    import pytest
+
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, [[(1, _record(1, 10.0))]])
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up sink failure for the test")
+
+    queries = job.start_stream_job(_stream(spark, landing), fixed_model, job.StreamPaths.under(str(tmp_path / "out")),
+                                   trigger={"processingTime": "1 second"}, writers={"window_metrics": fail})
+    began = time.monotonic()
+    with pytest.raises(Exception, match="made-up sink failure"):
+        job.await_all(queries, timeout=120)
+    assert time.monotonic() - began < 60 and not any(q.isActive for q in queries)
+
+
+def test_reports_see_messages_added_in_the_same_session(spark, data_dir, tmp_path):
+    from txnrisk.plans import reports
+
+    for name in ("payment_messages", "model_registry", "model_nodes"):
+        spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).limit(100_000).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = reports.total_scored_rows(spark, str(tmp_path)).first()[0]
+    spark.createDataFrame([(10**9, 0, 1, dt.datetime(2026, 4, 1), b"C1", _record(1, 5.0))], LANDED) \
+        .write.mode("append").parquet(str(tmp_path / "payment_messages.parquet"))
+    assert reports.total_scored_rows(spark, str(tmp_path)).first()[0] == before + 1

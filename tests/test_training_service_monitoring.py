@@ -121,12 +121,12 @@ def test_type_mapping_join_matches_first_appearance(spark):
     assert encoded == {1: 1, 2: 2, 3: -1}
 
 
-def test_progress_recorder_is_bounded_and_flushes(spark, tmp_path):
+def test_progress_recorder_keeps_all_rows_until_flushed(spark, tmp_path):
     from txnrisk.streaming.progress import ProgressRecorder
 
-    rec = ProgressRecorder(max_rows=3)
+    rec = ProgressRecorder()
     for i in range(5):
         rec._rows.append(("q", "id", "run", i, "2026-04-01T00:00:00.000Z", 1, 1.0, 1.0, 10))
-    assert rec.table(spark).count() == 3
-    assert rec.flush(spark, str(tmp_path / "progress")) == 3 and rec.table(spark).count() == 0
-    assert spark.read.parquet(str(tmp_path / "progress")).count() == 3
+    assert rec.table(spark).count() == 5
+    assert rec.flush(spark, str(tmp_path / "progress")) == 5 and rec.table(spark).count() == 0
+    assert spark.read.parquet(str(tmp_path / "progress")).count() == 5

@@ -8,8 +8,9 @@ Jensen-Shannon distance. Null and NaN values are left out of every test.
 
 All statistics come from one table of (column, value) counts. The
 empirical CDFs need running sums in value order, which run per value range
-(:mod:`txnrisk.operators.ordered`), never as one global window. Only the
-one-row-per-column result passes through the tail-probability helpers.
+(:mod:`txnrisk.operators.ordered`), never as one global window, and only for
+the columns whose test needs them. Only the one-row-per-column result passes
+through the tail-probability helpers.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from txnrisk.functions import stats
 from txnrisk.operators.ordered import prefix_before
 from txnrisk.schema import LABEL_FIELDS
+from txnrisk.sources.workspace import write_once
 
 KS_ALPHA = 0.05
 CHI_ALPHA = 0.05
@@ -60,47 +62,65 @@ def _xlogx_ratio(p: Column, m: Column) -> Column:
     return F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))
 
 
-def column_statistics(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per column with every test's statistic (before tail probabilities)."""
-    counts = value_counts(ref, cur, cols).persist()
+def _share(part: Column, whole: Column) -> Column:
+    """``part`` over ``whole``, null when there is nothing to share."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def _rank_statistics(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per column of ``totals``: largest gap between both distribution functions, and the area between them."""
+    counts = counts.join(totals.select("column_name", "n", "m"), "column_name")
+    ranked = prefix_before(counts, "value", {"ref_below": ("sum", "ref_n"), "cur_below": ("sum", "cur_n")},
+                           group_cols=["column_name"], with_next=True)
+    gap = F.abs(_share(F.col("ref_below") + F.col("ref_n"), F.col("n"))
+                - _share(F.col("cur_below") + F.col("cur_n"), F.col("m")))
+    # No gap adds no area, however far away the next value is (infinity times 0 isn't a number).
+    area = F.when(gap > 0, gap * (F.col("_next") - F.col("value"))).otherwise(0.0)
+    return ranked.groupBy("column_name").agg(F.max(gap).alias("ks"), F.sum(F.coalesce(area, F.lit(0.0))).alias("_area"))
+
+
+def column_statistics(ref: DataFrame, cur: DataFrame, cols: Sequence[str], ranked_above: int | None = 0) -> DataFrame:
+    """One row per column with every test's statistic (before tail probabilities).
+
+    Statistics that need the values in order are computed only for columns
+    with more than ``ranked_above`` distinct reference values, or for none
+    if it is None; they are null for the others.
+    """
+    counts = write_once(value_counts(ref, cur, cols), "value-counts")
     totals = counts.groupBy("column_name").agg(
         F.sum("ref_n").alias("n"), F.sum("cur_n").alias("m"),
         F.count_if(F.col("ref_n") > 0).alias("distinct_values"),
         F.count(F.lit(1)).alias("union_values"),
         F.min(F.when(F.col("ref_n") > 0, F.col("value"))).alias("_a"),
-        (F.sum(F.col("ref_n") * F.col("value")) / F.sum("ref_n")).alias("_mean"))
-    ranked = prefix_before(counts, "value", {"ref_below": ("sum", "ref_n"), "cur_below": ("sum", "cur_n")},
-                           group_cols=["column_name"], with_next=True)
-    rows = ranked.join(F.broadcast(totals), "column_name")
-    f_ref = (F.col("ref_below") + F.col("ref_n")) / F.col("n")
-    f_cur = (F.col("cur_below") + F.col("cur_n")) / F.col("m")
-    gap = F.abs(f_ref - f_cur)
-    expected = F.col("ref_n") * (F.col("m") / F.col("n"))
-    p_share = F.col("ref_n") / F.col("n")
-    q_share = F.col("cur_n") / F.col("m")
+        _share(F.sum(F.col("ref_n") * F.col("value")), F.sum("ref_n")).alias("_mean"))
+    totals = write_once(totals, "column-totals")
+    p_share, q_share = _share(F.col("ref_n"), F.col("n")), _share(F.col("cur_n"), F.col("m"))
+    expected = p_share * F.col("m")
     mid = (p_share + q_share) / 2.0
-    per_col = rows.groupBy("column_name").agg(
-        F.first("n").alias("n"), F.first("m").alias("m"),
-        F.first("distinct_values").alias("distinct_values"),
-        F.first("union_values").alias("union_values"),
-        F.max(gap).alias("ks"),
-        F.sum(F.coalesce(gap * (F.col("_next") - F.col("value")), F.lit(0.0))).alias("_area"),
+    flat = counts.join(totals, "column_name").groupBy("column_name").agg(
         F.sum(F.col("ref_n") * F.pow(F.col("value") - F.col("_mean"), 2)).alias("_ss"),
         F.sum(F.when(expected > 0, F.pow(F.col("cur_n") - expected, 2) / expected)).alias("_chi"),
         F.max((expected == 0) & (F.col("cur_n") > 0)).alias("_chi_inf"),
         F.sum(_xlogx_ratio(p_share, mid) + _xlogx_ratio(q_share, mid)).alias("_js2"),
         F.sum(F.when(F.col("value") == F.col("_a"), F.col("ref_n"))).alias("_a_ref"),
         F.sum(F.when(F.col("value") == F.col("_a"), F.col("cur_n"))).alias("_a_cur"))
-    std = F.sqrt(F.col("_ss") / F.col("n"))
-    pooled = (F.coalesce(F.col("_a_ref"), F.lit(0)) + F.coalesce(F.col("_a_cur"), F.lit(0))) \
-        / (F.col("n") + F.col("m"))
+    per_col = totals.join(flat, "column_name")
+    if ranked_above is None:
+        per_col = per_col.withColumns({"ks": F.lit(None).cast("double"), "_area": F.lit(None).cast("double")})
+    else:
+        ranked = _rank_statistics(counts, totals.where(F.col("distinct_values") > ranked_above))
+        per_col = per_col.join(ranked, "column_name", "left")
+    std = F.sqrt(_share(F.col("_ss"), F.col("n")))
+    a_ref, a_cur = F.coalesce(F.col("_a_ref"), F.lit(0)), F.coalesce(F.col("_a_cur"), F.lit(0))
+    pooled = _share(a_ref + a_cur, F.col("n") + F.col("m"))
+    error = F.sqrt(pooled * (1 - pooled) * (_share(F.lit(1), F.col("n")) + _share(F.lit(1), F.col("m"))))
     z = F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise(
-        (F.coalesce(F.col("_a_ref"), F.lit(0)) / F.col("n") - F.coalesce(F.col("_a_cur"), F.lit(0)) / F.col("m"))
-        / F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("n") + 1.0 / F.col("m"))))
+        F.try_divide(_share(a_ref, F.col("n")) - _share(a_cur, F.col("m")), error))
     return per_col.select(
         "column_name", "n", "m", "distinct_values", "union_values",
         F.col("ks").alias("ks_statistic"),
-        (F.col("_area") / F.greatest(std, F.lit(MIN_STD))).alias("wasserstein_statistic"),
+        F.when(F.col("_area") == 0, 0.0).otherwise(F.col("_area") / F.greatest(std, F.lit(MIN_STD)))
+        .alias("wasserstein_statistic"),
         F.when(F.col("_chi_inf"), F.lit(float("inf"))).otherwise(F.coalesce(F.col("_chi"), F.lit(0.0)))
         .alias("chi_statistic"),
         F.sqrt(F.greatest(F.col("_js2") / 2.0, F.lit(0.0))).alias("js_statistic"),
@@ -135,14 +155,14 @@ def _empty_side() -> Column:
     return F.coalesce(F.col("n"), F.lit(0)).eqNullSafe(0) | F.coalesce(F.col("m"), F.lit(0)).eqNullSafe(0)
 
 
-def test_results(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Every test's statistic, p-value and verdict per column (one row per column)."""
+def test_results(ref: DataFrame, cur: DataFrame, cols: Sequence[str], ranked_above: int | None = 0) -> DataFrame:
+    """Every test's statistic and p-value per column (one row per column); see :func:`column_statistics`."""
     from txnrisk.session import ship_package
 
     ship_package(ref.sparkSession)
-    base = column_statistics(ref, cur, cols)
+    base = column_statistics(ref, cur, cols, ranked_above)
     all_cols = ref.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    s = all_cols.join(F.broadcast(base), "column_name", "left")
+    s = all_cols.join(base, "column_name", "left")
     empty = _empty_side()
     ks_p = _ks_p(F.col("ks_statistic"), F.col("n").cast("double"), F.col("m").cast("double"))
     chi_p = _chi_p(F.col("chi_statistic"), (F.col("union_values") - 1).cast("double"))
@@ -151,14 +171,14 @@ def test_results(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFra
     def null_if_empty(c: Column) -> Column:
         return F.when(~empty, c)
 
-    # One small row per column, read by every test's selection: keep it once.
-    return s.select(
+    # One small row per column, read by every test's selection.
+    return write_once(s.select(
         "column_name", "n", "m", "distinct_values",
         null_if_empty(F.col("ks_statistic")).alias("ks_statistic"), null_if_empty(ks_p).alias("ks_p"),
         null_if_empty(F.col("chi_statistic")).alias("chi_statistic"), null_if_empty(chi_p).alias("chi_p"),
         null_if_empty(F.col("z_statistic")).alias("z_statistic"), null_if_empty(z_p).alias("z_p"),
         null_if_empty(F.col("wasserstein_statistic")).alias("wasserstein_statistic"),
-        null_if_empty(F.col("js_statistic")).alias("js_statistic")).persist()
+        null_if_empty(F.col("js_statistic")).alias("js_statistic")), "drift-tests")
 
 
 def _one_test(results: DataFrame, stat: str, p: str | None, drift: Column) -> DataFrame:
@@ -231,7 +251,7 @@ def dataset_drift(per_column: DataFrame, share: float = 0.5) -> DataFrame:
 
 
 def approx_ks(ref: DataFrame, cur: DataFrame, cols: Sequence[str], levels: int = 1000,
-              accuracy: int = 200000) -> DataFrame:
+              accuracy: int = 5000) -> DataFrame:
     """KS statistic per column estimated from quantile sketches of each side.
 
     Each side keeps ``levels`` quantiles per column (a bounded sketch merged
@@ -253,7 +273,7 @@ def approx_ks(ref: DataFrame, cur: DataFrame, cols: Sequence[str], levels: int =
     points = F.array_union(F.col("qr"), F.col("qc"))
     stat = F.array_max(F.transform(points, lambda x: F.abs(cdf("qr", x) - cdf("qc", x))))
     all_cols = ref.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return all_cols.join(F.broadcast(sk), "column_name", "left").select(
+    return all_cols.join(sk, "column_name", "left").select(
         "column_name", F.when(F.col("qr").isNotNull() & F.col("qc").isNotNull(),
                               F.least(F.greatest(stat, F.lit(0.0)), F.lit(1.0))).alias("statistic"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.rows import one_row
-from txnrisk.operators.ordered import _range_index, prefix_before
+from txnrisk.operators.ordered import prefix_before
 
 LABEL = "isFraud"
 SCORE = "fraud_probability"
@@ -83,26 +83,20 @@ def roc_auc(df: DataFrame, score_col: str = SCORE, label_col: str = LABEL) -> Da
 
 
 def approx_roc_auc(df: DataFrame, score_col: str = SCORE, label_col: str = LABEL,
-                   buckets: int = 2000, accuracy: int = 100000) -> DataFrame:
-    """ROC AUC from score buckets cut at approximate quantiles.
+                   bins: int = 100_000) -> DataFrame:
+    """ROC AUC from a histogram of the log-odds of the scores.
 
-    A score equal to a bucket boundary gets a bucket of its own, so heavily
-    tied scores are still counted exactly; pairs inside one other bucket
-    count one half, an error of at most about 1 / (2 * buckets).
+    Pairs in one bin count one half, so the error is at most half the share
+    of pairs that meet in a bin. Log-odds spread the scores near 0 and 1,
+    where most of them lie; a score of exactly 0 or 1 has an end bin.
     """
-    rows = labelled(df, label_col).filter(F.col(score_col).isNotNull()).select(
-        F.col(score_col).cast("double").alias("_s"), F.col(label_col).alias("_y"))
-    levels = [i / buckets for i in range(1, buckets)]
-    sketch = rows.agg(F.percentile_approx("_s", levels, accuracy).alias("b")).first()
-    bounds = sorted(set(b for b in (sketch["b"] or []) if b is not None))
-    idx = _range_index(F.col("_s"), bounds)
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else None
-    exact = (idx > 0) & (F.element_at(arr, F.greatest(idx, F.lit(1))) == F.col("_s")) if bounds else F.lit(False)
-    key = idx * 2 + F.when(exact, 0).otherwise(1)
-    grouped = rows.groupBy(key.alias("_k")).agg(
-        F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg"))
+    rows = labelled(df, label_col).filter(F.col(score_col).isNotNull())
+    p = F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), F.col(score_col).cast("double")))
+    place = F.floor((F.log(p / (1 - p)) + 35) / 70 * bins)
+    grouped = rows.groupBy(place.alias("_k")).agg(
+        F.count_if(F.col(label_col) == 1).alias("pos"), F.count_if(F.col(label_col) == 0).alias("neg"))
+    # At most ``bins`` rows, whatever the size of the input.
     w = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    # The grouped table has at most 2 * buckets rows, so one ordered window is bounded.
     below = grouped.withColumn("_neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     return _auc_from_groups(below, F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg"))))
 

@@ -31,21 +31,22 @@ def tag_logs(logs: DataFrame) -> DataFrame:
 
 def write_logs_by_day(tagged: DataFrame, path: str, mode: str = "append") -> None:
     """File tagged log lines under one folder per day."""
-    tagged.repartition("day").write.mode(mode).partitionBy("day").parquet(path)
+    tagged.write.mode(mode).partitionBy("day").parquet(path)
 
 
 def log_health(logs: DataFrame, n: int = 100) -> DataFrame:
     """Per container: its last ``n`` distinct lines and whether any reports a failure.
 
-    Lines shipped twice (same ``log_id``) count once. The per-container
-    ``row_number() <= n`` filter is applied partially before the shuffle,
-    so a container with most of the lines sends at most ``n`` rows per task.
+    Lines shipped twice (same ``log_id``) count once: copies share a dense
+    rank, so the limit applies before any shuffle and a container with most
+    of the lines sends at most its last ``n`` lines per task.
     """
-    lines = logs.dropDuplicates(["log_id"]).select(
+    lines = logs.select(
         F.col("container.name").alias("container_name"), "ts", "log_id", "message"
     ).filter(F.col("container_name").isNotNull())
     newest = Window.partitionBy("container_name").orderBy(F.col("ts").desc(), F.col("log_id").desc())
-    last = lines.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n)
+    last = (lines.withColumn("_rank", F.dense_rank().over(newest)).filter(F.col("_rank") <= n)
+            .dropDuplicates(["container_name", "log_id"]))
     out = last.groupBy("container_name").agg(
         F.count(F.lit(1)).alias("lines_checked"),
         F.count_if(F.col("message").rlike(UNHEALTHY_PATTERN)).alias("matching_lines"))

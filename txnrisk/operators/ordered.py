@@ -1,87 +1,37 @@
 """Running aggregates over a global order, without a single-task window.
 
 A plain ``Window.orderBy(...)`` with no partition moves every row to one
-task. Here the order column is cut into ranges at approximate quantiles
-(computed per group by ``percentile_approx`` from a bounded sketch), each
-row gets its range by a binary search over the boundaries, range totals
-are accumulated over the few ranges, and a window runs only within one
-range. Ranges hold about ``rows_per_range`` rows each, so the work per task
-stays bounded as the data grows; a value repeated by many rows must be
-aggregated away by the caller first (inputs are distinct in group and
-order value).
+task. Here Spark range-partitions the rows by group and order column and the
+number of each range is stored with them. Totals per range are accumulated
+over the few ranges, and a window runs only within one range. A value
+repeated by many rows must be aggregated away by the caller first (inputs
+are distinct in group and order value).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 100_000
-# Range boundaries are kept per group in the plan; groups are few (features, classes).
-MAX_GROUPS = 1_000
+from txnrisk.sources.workspace import write_once
 
 
-def _range_index(order: Column, bounds: Sequence[float]) -> Column:
-    """Number of boundaries <= value, by binary search over a literal array."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    steps = []
-    s = 1
-    while s <= len(bounds):
-        steps.append(s)
-        s *= 2
-    steps.reverse()
-    size = len(bounds)
-    return F.aggregate(
-        F.array(*[F.lit(k) for k in steps]), F.lit(0),
-        lambda acc, k: F.when(
-            (acc + k <= F.lit(size)) & (F.element_at(arr, acc + k) <= order), acc + k
-        ).otherwise(acc),
-    )
+def in_ranges(df: DataFrame, order_col: str, group_cols: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
+    """Store ``df`` with ``_range``, a number that rises with ``order_col`` within each group.
 
-
-def range_partition(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
-                    rows_per_range: int = ROWS_PER_RANGE, accuracy: int = 100_000) -> DataFrame:
-    """Add ``_range``: a range index that is monotone in ``order_col`` within each group."""
-    groups = list(group_cols)
-    if groups:
-        counts = df.groupBy(*groups).count().limit(MAX_GROUPS + 1).collect()
-        if len(counts) > MAX_GROUPS:
-            raise ValueError(f"running sums support at most {MAX_GROUPS} groups")
-    else:
-        counts = [{"count": df.count()}]
-    n_max = max([r["count"] for r in counts], default=0)
-    n_ranges = int(min(MAX_RANGES, max(1, math.ceil(n_max / rows_per_range))))
-    if n_ranges == 1:
-        return df.withColumn("_range", F.lit(0))
-    levels = [i / n_ranges for i in range(1, n_ranges)]
-    acc = max(accuracy, 20 * n_ranges)
-    q = F.percentile_approx(F.col(order_col).cast("double"), levels, acc).alias("_bounds")
-    stats = df.groupBy(*groups).agg(q).collect() if groups else df.agg(q).collect()
-    order = F.col(order_col).cast("double")
-    expr = F.lit(0)
-    for row in stats:
-        bounds = sorted(set(b for b in (row["_bounds"] or []) if b is not None and not math.isnan(b)))
-        search = _range_index(order, bounds)
-        if not groups:
-            expr = search
-            break
-        match = F.lit(True)
-        for g in groups:
-            match = match & F.col(g).eqNullSafe(F.lit(row[g]))
-        expr = F.when(match, search).otherwise(expr)
-    return df.withColumn("_range", expr)
+    ``ranges`` defaults to the session's shuffle partitions. The table is
+    written once, so the numbers stay the same however often it is read.
+    """
+    order = [*group_cols, order_col]
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return write_once(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def prefix_before(df: DataFrame, order_col: str, aggregates: dict[str, tuple[str, str]],
                   group_cols: Sequence[str] = (), with_next: bool = False,
-                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Aggregate over all rows of the same group that come strictly earlier in ``order_col``.
 
     ``aggregates`` maps an output name to ``(function, column)`` with
@@ -90,15 +40,13 @@ def prefix_before(df: DataFrame, order_col: str, aggregates: dict[str, tuple[str
     ``_next`` (null for the last). Rows must be distinct in (group, order).
     """
     groups = list(group_cols)
-    # The input is read three times (count, range cuts, the sums themselves); keep it
-    # once. It is an aggregated table of distinct values, far smaller than the raw rows.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = range_partition(df, order_col, groups, rows_per_range)
+    ranged = in_ranges(df, order_col, groups, ranges)
     agg_fns = {"sum": F.sum, "max": F.max}
     keys = groups + ["_range"]
     range_aggs = [agg_fns[fn](F.col(c)).alias(f"_r_{name}") for name, (fn, c) in aggregates.items()]
     if with_next:
         range_aggs.append(F.min(order_col).alias("_r_first"))
+    # One row per group and range.
     totals = ranged.groupBy(*keys).agg(*range_aggs)
     over_ranges = Window.partitionBy(*groups).orderBy("_range")
     earlier_ranges = over_ranges.rowsBetween(Window.unboundedPreceding, -1)
@@ -108,8 +56,7 @@ def prefix_before(df: DataFrame, order_col: str, aggregates: dict[str, tuple[str
     if with_next:
         offset_cols["_o_next"] = F.lead("_r_first").over(over_ranges)
     offsets = totals.withColumns(offset_cols).select(*keys, *offset_cols.keys())
-    joined = ranged.join(F.broadcast(offsets), keys, "left") if groups else \
-        ranged.join(F.broadcast(offsets), "_range", "left")
+    joined = ranged.join(offsets, keys)
     within = Window.partitionBy(*keys).orderBy(order_col)
     earlier = within.rowsBetween(Window.unboundedPreceding, -1)
     out_cols = {}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions.decisions import alert_badge, risk_band
 from txnrisk.functions.hashing import seeded_md5
-from txnrisk.operators.topk import top_k_by_hash, top_k_desc
+from txnrisk.operators.topk import first_by_hash, newest
 
 TIME_COL = "record_ts"
 ID_COL = "msg_id"
@@ -176,13 +176,9 @@ def hourly_fraud_profile(df: DataFrame) -> DataFrame:
         F.count_if(_flagged()).alias("flagged"), F.avg("fraud_probability").alias("avg_fraud_score"))
 
 
-def _newest_first(time_col: str, id_col: str) -> list[Column]:
-    return [F.col(time_col).desc_nulls_last(), F.col(id_col).desc_nulls_last()]
-
-
 def latest(df: DataFrame, n: int = 10000, time_col: str = TIME_COL, id_col: str = ID_COL) -> DataFrame:
     """The ``n`` newest rows, taken before any filter."""
-    return top_k_desc(df, n, F.col(time_col), _newest_first(time_col, id_col))
+    return newest(df, n, time_col, id_col)
 
 
 def explorer(df: DataFrame, types: Sequence[str] | None = ("TRANSFER", "CASH_OUT"),
@@ -229,7 +225,7 @@ def sample_points(df: DataFrame, n: int = 1000, seed: int = DEFAULT_CONFIG.sampl
     """Exactly min(n, rows) rows, repeatably: ordered by md5('<seed>:<id>')."""
     h = seeded_md5(seed, F.col(id_col))
     rows = df.select(id_col, "oldbalanceOrg", "amount", "fraud_flag", h.alias("_h"))
-    return top_k_by_hash(rows, n, F.col("_h"), [F.col("_h"), F.col(id_col)]).drop("_h")
+    return first_by_hash(rows, n, "_h", id_col).drop("_h")
 
 
 def approx_score_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -4,7 +4,7 @@ Request bodies are read as VARIANT, which keeps each field's JSON kind, so
 the checks follow the service's request schema exactly:
 
 * integer fields (``step``, the labels) accept JSON integers, numbers with
-  a zero fraction and strings holding an integer (32-bit range);
+  a zero fraction and strings holding an integer, of any size;
 * money fields accept numbers and strings holding a decimal number;
 * ``type`` and the names accept only strings;
 * the nine record fields are required and non-null; the labels may be
@@ -60,12 +60,14 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
+def _is_integer(name: str) -> Column:
+    kind, number = _kind(name), _number(name)
+    return (_is_number(kind) & (number % 1 == 0)) | ((kind == "STRING") & _text(name).rlike(INTEGER_TEXT))
+
+
 def _int_value(name: str) -> Column:
-    kind, number, text = _kind(name), _number(name), _text(name)
-    whole_number = _is_number(kind) & (number == F.floor(number)) & (F.abs(number) <= 2147483647)
-    from_number = F.when(whole_number, number.cast("int"))
-    from_text = F.when((kind == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))
-    return F.coalesce(from_number, from_text)
+    """The integer as BIGINT; null as well where it is larger than that."""
+    return F.when(_is_integer(name), F.trim(_text(name)).try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def _money_value(name: str) -> Column:
@@ -85,9 +87,8 @@ def _value(name: str) -> Column:
 
 def _violation(name: str) -> Column:
     present = _kind(name).isNotNull() & (_kind(name) != "VOID")
-    if name in LABEL_FIELDS:
-        return F.when(present & _value(name).isNull(), F.lit(name))
-    return F.when(~present | _value(name).isNull(), F.lit(name))
+    accepted = F.coalesce(_is_integer(name), F.lit(False)) if name in INT_FIELDS else _value(name).isNotNull()
+    return F.when((present if name in LABEL_FIELDS else F.lit(True)) & ~(present & accepted), F.lit(name))
 
 
 def _checked(calls: DataFrame, body_col: str) -> DataFrame:

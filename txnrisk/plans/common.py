@@ -1,9 +1,10 @@
-"""Shared inputs of the query plans: typed history, parsed stream and scored rows."""
+"""Shared inputs of the query plans: typed history, parsed stream and scored rows.
 
-from __future__ import annotations
+Nothing is kept from one call to the next, so every job sees the tables as
+they are when it runs.
+"""
 
-import os
-import threading
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,7 @@ from txnrisk.sources.ledger import coerce_transactions
 from txnrisk.sources.messages import parse_transaction_messages
 from txnrisk.sources.model_store import ModelBundle, load_bundle
 from txnrisk.sources.tables import read_table, spread
-
-
-_STORES_LOCK = threading.RLock()
+from txnrisk.sources.workspace import write_once
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
@@ -25,85 +24,31 @@ def nodes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_nodes")
 
 
-_BUNDLES: dict[tuple, ModelBundle] = {}
-
-
 def bundle(spark: SparkSession, root: str, stage: str | None = "champion",
            version: int | None = None) -> ModelBundle:
-    """A registered model: by stage (default the champion), by version, or the latest.
-
-    Each model is loaded once per application and shared by every job.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), stage, version)
-    with _STORES_LOCK:
-        if key not in _BUNDLES:
-            _BUNDLES[key] = load_bundle(registry(spark, root), nodes(spark, root), stage=stage, version=version)
-        return _BUNDLES[key]
-
-
-def convert_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Every ledger line whose fields convert, typed (the ingest job itself)."""
-    return coerce_transactions(spread(read_table(spark, root, "ledger_rows")))
+    """A registered model: by stage (default the champion), by version, or the latest."""
+    return load_bundle(registry(spark, root), nodes(spark, root), stage=stage, version=version)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Typed history, converted once per application and read back as a table.
-
-    The conversion (trimming, pattern checks, casts of every field) runs
-    once; features, training, evaluation and drift read the typed table.
-    """
-    from txnrisk.sources.workspace import scratch_path
-
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), "ledger")
-    with _STORES_LOCK:
-        path = _STORES.get(key)
-        if path is None:
-            path = scratch_path(spark, "typed-ledger")
-            convert_ledger(spark, root).write.parquet(path)
-            _STORES[key] = path
-    return spark.read.parquet(path)
+    """Typed history: every ledger line whose fields convert."""
+    return coerce_transactions(spread(read_table(spark, root, "ledger_rows")))
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "payment_messages")
 
 
-def scoring_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Landed messages spread over the cores for parsing and scoring."""
-    return spread(messages(spark, root))
-
-
 def stream_rows(spark: SparkSession, root: str) -> DataFrame:
     """Parsed landed messages with a usable step (duplicates kept)."""
-    return parse_transaction_messages(scoring_messages(spark, root))
+    return parse_transaction_messages(spread(messages(spark, root)))
 
 
-def score_messages(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
-    """Batch form of the stream scoring job over every landed message."""
+def scored(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
+    """Every landed message scored, in batch form, when the result is read."""
     return score_transactions(stream_rows(spark, root), bundle(spark, root), route=route)
 
 
-# Scored stores written in this application, by (application id, data folder, route).
-_STORES: dict[tuple[str, str, str], str] = {}
-
-
-def scored(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
-    """The scored store for ``root``: every landed message scored once, then read as a table.
-
-    The first call in an application scores the topic and writes the rows
-    as Parquet under the shared checkpoint folder; later report, evaluation
-    and drift queries read that table, so scoring is not repeated and each
-    query reads only the columns it needs. A lost executor loses nothing:
-    the store is on shared storage.
-    """
-    from txnrisk.sources.workspace import scratch_path
-    from txnrisk.streaming.job import read_scored
-
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), route)
-    with _STORES_LOCK:
-        path = _STORES.get(key)
-        if path is None:
-            path = scratch_path(spark, "scored-store")
-            score_messages(spark, root, route).write.parquet(path)
-            _STORES[key] = path
-    return read_scored(spark, path)
+def scored_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`scored` written first, for a job that reads the rows several times."""
+    return write_once(scored(spark, root), "scored-rows")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,68 +9,50 @@ from txnrisk.functions.features import indicators_to_int, with_features
 from txnrisk.operators import drift
 from txnrisk.plans.common import bundle, ledger, scored
 
+# Columns with more distinct values get a test that needs them in order.
+FEW_VALUES = 5
+
 
-def _inputs(spark: SparkSession, root: str):
+def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Model inputs of the labelled history and of the live stream."""
     champion = bundle(spark, root)
     cols = list(champion.feature_cols)
     reference = drift.drop_labels(with_features(ledger(spark, root), champion.type_codes)).select(*cols)
     current = drift.drop_labels(indicators_to_int(scored(spark, root))).select(*cols)
-    # The reference is read for the value counts and for its row count.
-    return reference.persist(), current, cols
-
-
-def _period_inputs(spark: SparkSession, root: str):
-    champion = bundle(spark, root)
-    cols = list(champion.feature_cols)
-    history = with_features(ledger(spark, root), champion.type_codes)
-    reference = drift.drop_labels(history.filter(F.col("step") <= 360)).select(*cols)
-    current = drift.drop_labels(history.filter(F.col("step") > 360)).select(*cols)
-    return reference.persist(), current, cols
+    return reference, current, cols
 
 
-_RESULTS: dict[tuple[str, str], tuple] = {}
-_RESULTS_LOCK = threading.Lock()
-
-
-def _results(spark: SparkSession, root: str):
-    """Per-feature test table for history against stream, computed once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
-    with _RESULTS_LOCK:
-        if key not in _RESULTS:
-            reference, current, cols = _inputs(spark, root)
-            results = drift.test_results(reference, current, cols)
-            _RESULTS[key] = (results, reference.count(), cols)
-        return _RESULTS[key]
+def _results(spark: SparkSession, root: str, ranked_above: int | None = None) -> DataFrame:
+    return drift.test_results(*_inputs(spark, root), ranked_above)
 
 
 def detect_feature_drift(spark: SparkSession, root: str) -> DataFrame:
-    results, n_ref, cols = _results(spark, root)
-    return drift.detect_drift(results, n_ref, cols)
+    reference, current, cols = _inputs(spark, root)
+    return drift.detect_drift(drift.test_results(reference, current, cols, FEW_VALUES), reference.count(), cols)
 
 
 def choose_drift_tests(spark: SparkSession, root: str) -> DataFrame:
-    results, n_ref, _ = _results(spark, root)
-    return drift.choose_tests(results, n_ref)
+    return drift.choose_tests(_results(spark, root), ledger(spark, root).count())
 
 
 def ks_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.ks_drift(_results(spark, root)[0])
+    return drift.ks_drift(_results(spark, root, 0))
 
 
 def chi_square_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.chi_square_drift(_results(spark, root)[0])
+    return drift.chi_square_drift(_results(spark, root))
 
 
 def proportion_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.proportion_drift(_results(spark, root)[0])
+    return drift.proportion_drift(_results(spark, root))
 
 
 def wasserstein_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.wasserstein_drift(_results(spark, root)[0])
+    return drift.wasserstein_drift(_results(spark, root, 0))
 
 
 def jensen_shannon_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.jensen_shannon_drift(_results(spark, root)[0])
+    return drift.jensen_shannon_drift(_results(spark, root))
 
 
 def dataset_drift_verdict(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +60,13 @@ def dataset_drift_verdict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drift_between_periods(spark: SparkSession, root: str) -> DataFrame:
-    reference, current, cols = _period_inputs(spark, root)
-    results = drift.test_results(reference, current, cols)
-    return drift.detect_drift(results, reference.count(), cols)
+    """The first half of the month against the second."""
+    champion = bundle(spark, root)
+    cols = list(champion.feature_cols)
+    history = with_features(ledger(spark, root), champion.type_codes)
+    reference = drift.drop_labels(history.filter(F.col("step") <= 360)).select(*cols)
+    current = drift.drop_labels(history.filter(F.col("step") > 360)).select(*cols)
+    return drift.detect_drift(drift.test_results(reference, current, cols, FEW_VALUES), reference.count(), cols)
 
 
 def approx_ks_drift(spark: SparkSession, root: str) -> DataFrame:

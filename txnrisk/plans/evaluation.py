@@ -9,6 +9,7 @@ from txnrisk.functions.rows import one_row
 from txnrisk.operators import evaluation
 from txnrisk.operators.scoring import featurize_and_score
 from txnrisk.plans.common import bundle, ledger, scored, stream_rows
+from txnrisk.sources.workspace import write_once
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +43,7 @@ def champion_challenger_comparison(spark: SparkSession, root: str) -> DataFrame:
     rows = stream_rows(spark, root).select("msg_id", "isFraud", *champion_inputs())
     both = featurize_and_score(rows, champion, output="p_champion")
     both = featurize_and_score(both, challenger, output="p_challenger")
-    both = both.select("isFraud", "p_champion", "p_challenger").persist()
+    both = write_once(both.select("isFraud", "p_champion", "p_challenger"), "both-scores")
     summary = both.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("p_champion") > 0.5).alias("champion_flagged"),

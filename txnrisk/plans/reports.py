@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import reports
-from txnrisk.plans.common import scored
+from txnrisk.plans.common import scored, scored_table
 
 
 def total_scored_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -78,23 +78,23 @@ def hourly_fraud_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_scatter_points(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sample_points(scored(spark, root))
+    return reports.sample_points(scored_table(spark, root))
 
 
 def latest_scored_rows(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest(scored(spark, root))
+    return reports.latest(scored_table(spark, root))
 
 
 def explorer_view(spark: SparkSession, root: str) -> DataFrame:
-    return reports.explorer(scored(spark, root))
+    return reports.explorer(scored_table(spark, root))
 
 
 def alert_feed(spark: SparkSession, root: str) -> DataFrame:
-    return reports.alerts(scored(spark, root))
+    return reports.alerts(scored_table(spark, root))
 
 
 def format_alert_fields(spark: SparkSession, root: str) -> DataFrame:
-    return reports.format_report_fields(reports.alerts(scored(spark, root)))
+    return reports.format_report_fields(reports.alerts(scored_table(spark, root)))
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def investigator_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """One refresh of every report section; one row per section with its row count."""
-    sections = reports.dashboard_refresh(scored(spark, root))
+    sections = reports.dashboard_refresh(scored_table(spark, root))
     out = None
     for name, frame in sections.items():
         part = frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("section"), "rows")

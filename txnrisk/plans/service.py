@@ -64,9 +64,9 @@ def _field_ok_sql(name: str) -> str:
                 rf"regexp_full_match({text}, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')))")
     if name in TEXT_FIELDS:
         return f"({kind} = 'VARCHAR')"
-    return (f"(({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {number} = floor({number}) "
-            f"AND abs({number}) <= 2147483647) OR ({kind} = 'VARCHAR' AND "
-            rf"regexp_full_match({text}, '\s*[+-]?[0-9]+\s*') AND TRY_CAST(trim({text}) AS INTEGER) IS NOT NULL))")
+    return (f"(({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {number} = floor({number})) "
+            f"OR ({kind} = 'VARCHAR' AND "
+            rf"regexp_full_match({text}, '\s*[+-]?[0-9]+\s*')))")
 
 
 def _violation_sql(name: str) -> str:

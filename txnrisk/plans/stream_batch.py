@@ -25,7 +25,7 @@ def dedupe_landed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed message scored; the rows are written once as the scored store and read back."""
+    """Every landed message scored."""
     return scored(spark, root).select(*SCORED_SCHEMA.fieldNames())
 
 

@@ -13,7 +13,7 @@ from txnrisk.operators import evaluation, training
 from txnrisk.operators.models import apply_type_mapping, fit_type_mapping, type_code_list
 from txnrisk.plans.common import ledger, registry
 from txnrisk.schema import FEATURE_COLUMNS, MONEY_FIELDS
-from txnrisk.sources.workspace import scratch_path
+from txnrisk.sources.workspace import scratch_path, write_once
 
 FEATURE_ORDER = list(MONEY_FIELDS) + list(FEATURE_COLUMNS)
 
@@ -77,7 +77,8 @@ def training_run(spark: SparkSession, root: str, out_dir: str, n_trees: int = 10
     run = one_row(counts, metrics).select(
         F.lit(version).alias("model_version"), "n_train", "n_test",
         F.lit(weight["scale_pos_weight"]).cast("double").alias("scale_pos_weight"),
-        "auc_roc", "precision", "recall", "f1").persist()
+        F.coalesce("auc_roc", F.lit(0.0)).alias("auc_roc"), "precision", "recall", "f1")
+    run = write_once(run, "training-run")
     run.withColumns({"n_estimators": F.lit(n_trees), "max_depth": F.lit(6), "random_state": F.lit(42)}) \
         .write.mode("append").parquet(os.path.join(out_dir, "runs"))
     # Registry row in the same layout as the published registry; the node table

@@ -17,7 +17,7 @@ first field that failed, so accepted and rejected lines partition the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.rows import rows_where
@@ -83,13 +83,19 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every field stays a string so that :func:`coerce_transactions` decides
     what converts; short lines give null trailing fields. ``line_no`` is
-    unique and increases in file order (it is not dense), which is what
-    first-appearance ordering needs.
+    unique and increases with file name and line (it is not dense), which is
+    what first-appearance ordering needs.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("mode", "PERMISSIVE").csv(path))
-    return raw.withColumn("line_no", F.monotonically_increasing_id())
+    place = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    # One row per split of a file, numbered by file name and position in the file.
+    splits = raw.select(*[c.alias(n) for n, c in place.items()]).distinct().withColumn(
+        "_split", F.row_number().over(Window.orderBy("_file", "_start")).cast("bigint"))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return (raw.withColumns({**place, "_row": row}).join(splits, list(place))
+            .withColumn("line_no", F.shiftleft("_split", 33) + F.col("_row")).drop(*place, "_split", "_row"))
 
 
 def coerce_transactions(raw: DataFrame, id_col: str = "line_no") -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.functions.rows import rows_where
-from txnrisk.schema import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
+from txnrisk.schema import MONEY_FIELDS, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
 PARSED = "_record"
 
@@ -28,8 +29,16 @@ def payload_text(value_col: str = "msg_value") -> Column:
 
 
 def parse_messages(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Add the parsed record struct; the raw payload stays for dead letters."""
-    return df.withColumn(PARSED, F.from_json(payload_text(value_col), TRANSACTION_SCHEMA, JSON_OPTIONS))
+    """Add the parsed record struct; the raw payload stays for dead letters.
+
+    The payload is read as the content of an array: only one object alone
+    gives an array of one element, so text after the object isn't ignored.
+    """
+    listed = F.concat(F.lit("["), payload_text(value_col), F.lit("]"))
+    records = F.from_json(listed, T.ArrayType(TRANSACTION_SCHEMA), JSON_OPTIONS)
+    # A lambda names the array, so the text is parsed once.
+    only = F.transform(F.array(records), lambda found: F.when(F.size(found) == 1, found[0]))
+    return df.withColumn(PARSED, only[0])
 
 
 def usable(parsed: DataFrame) -> Column:
@@ -72,10 +81,13 @@ def dedupe_landed(messages: DataFrame, id_col: str = "msg_id") -> DataFrame:
 def encode_messages(df: DataFrame, id_col: str = "line_no") -> DataFrame:
     """Key = nameOrig, value = the record as JSON text (NaN written as the token NaN)."""
     record = F.struct(*[F.col(name) for name in TRANSACTION_FIELDS])
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    # Quotes inside a text value are escaped, so only the money fields themselves match.
+    bare = F.regexp_replace(text, f'"({"|".join(MONEY_FIELDS)})":"(NaN|-?Infinity)"', '"$1":$2')
     return df.select(
         F.col(id_col),
         F.col("nameOrig").alias("msg_key"),
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("msg_value"),
+        bare.alias("msg_value"),
     )
 
 

@@ -17,6 +17,7 @@ functions the batch jobs use.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -163,19 +164,26 @@ def start_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
     ]
 
 
-def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait for every query; the first failure is raised after the others are stopped."""
-    failure = None
-    for q in queries:
-        try:
-            q.awaitTermination(timeout) if timeout else q.awaitTermination()
-        except Exception as exc:  # stop the siblings, then re-raise the first failure
-            failure = failure or exc
+def await_all(queries: list[StreamingQuery], timeout: float | None = None, poll_seconds: float = 0.5) -> None:
+    """Wait until every query has ended. If one fails, the others are stopped and its error is raised at once.
+
+    Queries that still run after ``timeout`` seconds raise a ``TimeoutError``;
+    they are left running.
+    """
+    until = None if timeout is None else time.monotonic() + timeout
+    while True:
+        failed = next((q for q in queries if not q.isActive and q.exception() is not None), None)
+        if failed is not None:
             for other in queries:
                 if other.isActive:
                     other.stop()
-    if failure is not None:
-        raise failure
+            raise failed.exception()
+        running = [q for q in queries if q.isActive]
+        if not running:
+            return
+        if until is not None and time.monotonic() > until:
+            raise TimeoutError(f"still running: {', '.join(str(q.name) for q in running)}")
+        time.sleep(poll_seconds)
 
 
 def run_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,

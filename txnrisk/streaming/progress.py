@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import threading
-from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -16,15 +15,14 @@ PROGRESS_SCHEMA = (
 
 
 class ProgressRecorder(StreamingQueryListener):
-    """Keeps one small record per reported micro-batch, at most ``max_rows`` of them.
+    """Keeps one small record per reported micro-batch.
 
     A long-running job calls :meth:`flush` now and then to append the
-    buffered records to a table and empty the buffer, so driver memory
-    stays bounded.
+    records to a table and empty the buffer. Nothing is dropped in between.
     """
 
-    def __init__(self, max_rows: int = 100_000) -> None:
-        self._rows: deque = deque(maxlen=max_rows)
+    def __init__(self) -> None:
+        self._rows: list[tuple] = []
         self._lock = threading.Lock()
 
     def onQueryStarted(self, event) -> None:
@@ -56,15 +54,17 @@ class ProgressRecorder(StreamingQueryListener):
         """Append the buffered records to the Parquet table at ``path``; returns how many."""
         with self._lock:
             rows = list(self._rows)
-            self._rows.clear()
         if rows:
             df = spark.createDataFrame(rows, PROGRESS_SCHEMA)
             df.withColumn("ts", df["ts"].cast("timestamp")).write.mode("append").parquet(path)
+        # Only what was written leaves the buffer; a failed write keeps it.
+        with self._lock:
+            del self._rows[:len(rows)]
         return len(rows)
 
 
-def record_progress(spark: SparkSession, max_rows: int = 100_000) -> ProgressRecorder:
+def record_progress(spark: SparkSession) -> ProgressRecorder:
     """Register a recorder on the session's stream manager and return it."""
-    recorder = ProgressRecorder(max_rows)
+    recorder = ProgressRecorder()
     spark.streams.addListener(recorder)
     return recorder
