@@ -9,30 +9,38 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 
+LEARN_ROWS = 256  # documents whose new pieces are encoded together
+
+
 class PieceIds(dict):
-    """Token ids of text pieces, encoded by the tokenizers library on first sight.
+    """Token ids of text pieces, encoded by the tokenizers library when first met.
 
     ``convert`` turns the ids into the value that is kept. The table is
-    emptied when it holds ``max_pieces``, so a worker's memory stays bounded
-    however large the vocabulary of the collection is.
+    emptied before it would hold more than ``max_pieces``, so a worker's
+    memory stays bounded however large the vocabulary of the collection is.
     """
 
     def __init__(self, tokenizer, convert, max_pieces: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.convert, self.max_pieces = tokenizer, convert, max_pieces
 
-    def __missing__(self, piece):
-        text = piece.decode("utf-8", "replace") if isinstance(piece, bytes) else piece
-        value = self.convert(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-        if len(self) >= self.max_pieces:
+    def learn(self, pieces: set) -> None:
+        """Make sure that all ``pieces`` are in the table. New ones are encoded together."""
+        new = pieces.difference(self)
+        if len(self) + len(new) > self.max_pieces:
             self.clear()
-        self[piece] = value
-        return value
+            new = pieces
+        new = list(new)
+        texts = [p.decode("utf-8", "replace") if isinstance(p, bytes) else p for p in new]
+        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self[piece] = self.convert(encoding.ids)
 
 
 @functools.lru_cache(maxsize=4)
 def worker_pieces(tokenizer_json: str, convert) -> PieceIds:
     """The piece table of this Python worker, kept from task to task."""
+    # Spark runs a task per core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)

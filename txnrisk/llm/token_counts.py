@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.pieces import broadcast_tokenizer, tokenizer_path, worker_pieces
+from txnrisk.llm.pieces import LEARN_ROWS, broadcast_tokenizer, tokenizer_path, worker_pieces
 from txnrisk.session import ship_package
 from txnrisk.sources.tables import read_table
 
@@ -39,11 +39,12 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, id_cols: Sequence[st
         lengths = worker_pieces(tokenizer.value, len)
         for batch in batches:
             n_bytes, n_tokens = [], []
-            for text in batch.columns[-1]:
-                text = text.as_py()
-                words = Counter(text.split())  # of bytes: splits at ASCII white space only
-                n_bytes.append(len(text))
-                n_tokens.append(sum(n * lengths[word] for word, n in words.items()))
+            for at in range(0, len(batch), LEARN_ROWS):
+                texts = batch.columns[-1].slice(at, LEARN_ROWS).to_pylist()
+                words = [Counter(text.split()) for text in texts]  # of bytes: splits at ASCII white space only
+                lengths.learn(set().union(*words))
+                n_bytes += map(len, texts)
+                n_tokens += [sum(n * lengths[word] for word, n in counted.items()) for counted in words]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
                 names=[*id_cols, "n_bytes", "n_tokens"])

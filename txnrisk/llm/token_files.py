@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.pieces import broadcast_tokenizer, tokenizer_path, worker_pieces
+from txnrisk.llm.pieces import LEARN_ROWS, broadcast_tokenizer, tokenizer_path, worker_pieces
 from txnrisk.session import ship_package
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.workspace import scratch_path
@@ -151,9 +151,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         with store.open_output_stream(f"{folder}/{name}", compression=None) as stream:
             writer = FrameWriter(stream)
             for batch in batches:
-                for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = b"".join([pieces[p] for p in CUT.split(text.as_py())])
-                    writer.add(doc_id.as_py(), ids + end)
+                for at in range(0, len(batch), LEARN_ROWS):
+                    part = batch.slice(at, LEARN_ROWS)
+                    texts = [CUT.split(text.as_py()) for text in part.column(1)]
+                    pieces.learn(set().union(*texts))
+                    for doc_id, text in zip(part.column(0).to_pylist(), texts):
+                        writer.add(doc_id, b"".join([pieces[p] for p in text]) + end)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name],
                                           "n_documents": [len(writer.counts)], "n_ids": [writer.n_ids]})
