@@ -91,7 +91,7 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float, steps: in
 
 def fit_binned(traits: np.ndarray, labels: np.ndarray, edges: np.ndarray) -> BinnedModel:
     places = np.stack([np.searchsorted(e, traits[:, k], side="right") for k, e in enumerate(edges)], axis=1)
-    hot = (places[:, :, None] == np.arange(BINS)).reshape(len(traits), -1).astype(float)
+    hot = (places[:, :, None] == np.arange(BINS)).reshape(len(traits), len(edges) * BINS).astype(float)
     weights = fit_logistic(hot, labels, ridge=1.0)
     return BinnedModel(edges, weights[:-1].reshape(len(edges), BINS), float(weights[-1]))
 
