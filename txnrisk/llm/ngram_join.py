@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.links import connect, forest, in_block_pairs
+from txnrisk.llm.links import (
+    block_sides,
+    connect,
+    forest,
+    in_block_pairs,
+    link_table,
+    name_components,
+    summed_links,
+)
 from txnrisk.llm.stored import ROW, numbered, stored
 from txnrisk.llm.words import mixed, spaced_words
 from txnrisk.session import ship_package
@@ -126,13 +134,6 @@ def _signatures(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, VALUES)
 
 
-def _blocks(group: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Positions of the rows of both blocks, and whether they are the same block."""
-    own = group["own"].to_numpy()
-    low, high = group["low"][0].as_py(), group["high"][0].as_py()
-    return np.flatnonzero(own == low), np.flatnonzero(own == high), low == high
-
-
 def sketch(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """``ROW``, ``n`` (n-grams), ``a`` and ``b`` (digest of the set) and ``signature`` of each row that has words."""
     ship_package(documents.sparkSession)
@@ -168,7 +169,7 @@ def likely_families(classes: DataFrame, threshold: float) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         reps, marks = group["rep"].to_numpy(), _signatures(group["signature"])
-        left, right, same = _blocks(group)
+        left, right, same = block_sides(group)
         i, j = likely_pairs(marks[left], None if same else marks[right], threshold)
         root = forest(len(reps), left[i], right[j])
         tied = root != np.arange(len(reps))
@@ -179,35 +180,25 @@ def likely_families(classes: DataFrame, threshold: float) -> DataFrame:
 
 
 def verified_links(texts: DataFrame, threshold: float) -> DataFrame:
-    """Links within families, as ``a``, ``b`` and ``links``.
+    """Links within families, as rows of :func:`txnrisk.llm.links.link_table`.
 
     ``texts`` has the representatives with ``rep``, ``family``, ``blocks``,
-    ``size`` (documents of the class) and ``text``. A row with ``b`` null says
-    how many documents ``a`` links with in one pair of blocks; one with ``b``
-    says that ``a`` and ``b`` are connected.
+    ``size`` (documents of the class) and ``text``.
     """
     def verify(group: pa.Table) -> pa.Table:
         reps, sizes = group["rep"].to_numpy(), group["size"].to_numpy()
         sets = [word_ngrams(t.as_py()) for t in group["text"]]
         marks = np.stack([signature(s) for s in sets])
-        left, right, same = _blocks(group)
+        left, right, same = block_sides(group)
         i, j = likely_pairs(marks[left], None if same else marks[right], threshold)
         left, right = left[i], right[j]
         a, b = np.unique(left), np.unique(right)
-        links, root = np.zeros(len(reps), np.int64), np.arange(len(reps))
         if len(a):
             both = shared_grams([sets[k] for k in a], [sets[k] for k in b])[np.searchsorted(a, left), np.searchsorted(b, right)]
             lengths = np.array([len(s) for s in sets])
             alike = both >= threshold * (lengths[left] + lengths[right] - both) - 1e-9
             left, right = left[alike], right[alike]
-            np.add.at(links, left, sizes[right])
-            np.add.at(links, right, sizes[left])
-            root = forest(len(reps), left, right)
-        counted, tied = np.flatnonzero(links), np.flatnonzero(root != np.arange(len(reps)))
-        return pa.table({
-            "a": np.concatenate([reps[counted], reps[tied]]),
-            "b": pa.array([None] * len(counted) + reps[root[tied]].tolist(), pa.int64()),
-            "links": np.concatenate([links[counted], np.zeros(len(tied), np.int64)])})
+        return link_table(reps, sizes, left, right)
 
     dealt = in_block_pairs(texts, "rep", F.col("blocks"))
     return (dealt.select("family", "low", "high", "own", "rep", "size", "text")
@@ -235,23 +226,14 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, id_col
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).alias("blocks"))
     texts = (numbered(documents).select(F.col(ROW).alias("rep"), F.col(text_col).alias("text"))
-             .join(members.join(blocks, "family"), "rep"))
+             .join(members.join(blocks, "family").hint("merge"), "rep"))
     links = stored(verified_links(texts, threshold), "verified-links")
-    components = connect(links.where("b is not null").select("a", "b"))
-    counts = links.where("b is null").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    linked = (classes.select(*key, "rep", "size").join(counts, "rep", "left")
-              .join(components.withColumnRenamed("node", "rep"), "rep", "left")
-              .select(*key, (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                      F.coalesce("component", "rep").alias("component")))
+    linked = summed_links(classes.select(*key, "rep", "size"), links)
     rows = (numbered(documents).select(ROW, F.col(id_col))
             .join(sketches.select(ROW, *key).join(linked, key).drop(*key), ROW, "left")
             .select(ROW, id_col, F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", ROW).alias("component")))
-    rows = stored(rows, "linked-rows")
-    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col(ROW).alias("row")))
-    heads = rows.groupBy("component").agg(first.alias("head"))
-    return rows.join(heads, "component").select(
-        ROW, id_col, "n_links", F.col("head.id").alias("component_id"), (F.col("head.row") == F.col(ROW)).alias("kept"))
+    return name_components(stored(rows, "linked-rows"), id_col)
 
 
 def drop_similar(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
