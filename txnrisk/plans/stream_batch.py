@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import rule_engine_flag, rule_triggered
 from txnrisk.operators import landing, windows
-from txnrisk.plans.common import messages, scored, stream_rows
-from txnrisk.schema import SCORED_SCHEMA
+from txnrisk.plans.common import bundle, messages, scored, stream_rows
 from txnrisk.sources import messages as msg
+from txnrisk.sources.tables import table_path
+from txnrisk.sources.workspace import scratch_path
+from txnrisk.streaming import job
 
 
 def parse_transaction_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -25,8 +27,15 @@ def dedupe_landed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed message scored."""
-    return scored(spark, root).select(*SCORED_SCHEMA.fieldNames())
+    """The main job: the landed topic read as a stream into its three sinks; returns the scored table.
+
+    Dead letters and window metrics go to their own folders beside it. Each
+    run works under a new folder, so it covers the whole topic.
+    """
+    paths = job.StreamPaths.under(scratch_path(spark, "stream-job"))
+    source = job.read_message_table(spark, table_path(root, "payment_messages"))
+    job.run_stream_job(source, bundle(spark, root), paths, trigger={"availableNow": True})
+    return job.read_scored(spark, paths.scored)
 
 
 def window_metrics_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,8 @@ from txnrisk.schema import SCORED_SCHEMA, WINDOW_METRICS_SCHEMA
 from txnrisk.sources import messages as msg
 from txnrisk.sources.model_store import ModelBundle
 
+LANDED_SCHEMA = ("msg_id bigint, topic_part int, topic_offset bigint, record_ts timestamp, "
+                 "msg_key binary, msg_value binary")
 LANDED_COLUMNS = ("msg_id", "topic_part", "topic_offset", "record_ts", "msg_key", "msg_value")
 
 
@@ -78,6 +80,12 @@ def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str] |
     return reader.load(path)
 
 
+def read_message_table(spark: SparkSession, path: str) -> DataFrame:
+    """The landed topic at ``path``, one Parquet file or a folder of them, as a stream."""
+    # A stream takes a single file only by a pattern, so the last letter is written as one.
+    return read_message_stream(spark, "parquet", path=f"{path[:-1]}[{path[-1]}]", schema=LANDED_SCHEMA)
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each micro-batch to ``path/batch_id=<id>``.
 
