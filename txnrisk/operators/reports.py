@@ -18,6 +18,7 @@ from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions.decisions import alert_badge, risk_band
 from txnrisk.functions.hashing import seeded_md5
 from txnrisk.operators.topk import first_by_hash, newest
+from txnrisk.sources.workspace import write_once
 
 TIME_COL = "record_ts"
 ID_COL = "msg_id"
@@ -247,12 +248,11 @@ def dashboard_refresh(df: DataFrame, types: Sequence[str] | None = None,
     """Every section of one investigator report refresh, as named DataFrames.
 
     The buffer is the newest ``buffer_rows`` rows (all rows when None),
-    persisted once because every section reads it. Overview and analytics
+    written once because every section reads it. Overview and analytics
     read the filtered view; the header count and last sync read the whole
     store; alerts ignore the view filter.
     """
-    buffer = latest(df, buffer_rows) if buffer_rows else df
-    buffer = buffer.persist()
+    buffer = write_once(latest(df, buffer_rows), "report-buffer") if buffer_rows else df
     view = filter_view(buffer, types, risk_levels)
     return {
         "header_total": approx_total_indexed(df),

@@ -23,6 +23,7 @@ from txnrisk.functions.rows import rows_where
 from txnrisk.operators.scoring import featurize_and_score
 from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS
 from txnrisk.sources.model_store import ModelBundle
+from txnrisk.sources.workspace import write_once
 
 BODY = "_body"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -131,7 +132,7 @@ def predict(requests: DataFrame, champion: ModelBundle, challenger: ModelBundle
     routed = assign_variant(requests, fraction, seed, id_col, challenger is not None)
     if challenger is not None and not routed.isStreaming:
         # Both branches read the validated requests; parse the bodies once.
-        routed = routed.persist()
+        routed = write_once(routed, "routed-requests")
     branches = [("champion", champion)] + ([("challenger", challenger)] if challenger else [])
     out = None
     for name, model in branches:

@@ -60,12 +60,13 @@ def champion_inputs() -> list[str]:
 
 
 def evaluate_registered_model(spark: SparkSession, root: str) -> DataFrame:
-    """The latest registered version scored on the whole labelled history."""
+    """The latest registered version scored on the whole labelled history, recorded against the version."""
     latest = bundle(spark, root, stage=None)
     scored_history = featurize_and_score(ledger(spark, root), latest)
     summary = evaluation.evaluation_summary(scored_history)
-    return summary.select(F.lit(latest.model_version).alias("model_version"), "rows", "tn", "fp", "fn", "tp",
-                          "precision", "recall", "f1", "auc_roc")
+    record = summary.select(F.lit(latest.model_version).alias("model_version"), "rows", "tn", "fp", "fn", "tp",
+                            "precision", "recall", "f1", "auc_roc")
+    return write_once(record, "evaluations")
 
 
 def _latest_evaluation_sql() -> str:

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import monitoring
 from txnrisk.sources.tables import read_table
+from txnrisk.sources.workspace import scratch_path
 
 
 def index_container_logs(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.tag_logs(read_table(spark, root, "container_logs"))
+    """File the tagged log lines under one folder per day; returns the index."""
+    tagged, path = monitoring.tag_logs(read_table(spark, root, "container_logs")), scratch_path(spark, "log-index")
+    monitoring.write_logs_by_day(tagged, path)
+    return spark.read.schema(tagged.schema).parquet(path).select(*tagged.columns)
 
 
 def container_log_health(spark: SparkSession, root: str) -> DataFrame:

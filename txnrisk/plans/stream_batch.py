@@ -19,7 +19,11 @@ def parse_transaction_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    return msg.route_dead_letters(messages(spark, root))
+    """Append the topic's unusable messages to their own sink, under its own checkpoint; returns the sink."""
+    path = scratch_path(spark, "dead-letters")
+    source = job.read_message_table(spark, table_path(root, "payment_messages"))
+    job.await_all([job.write_dead_letters(source, f"{path}/rows", f"{path}/checkpoint", {"availableNow": True})])
+    return job.read_dead_letters(spark, f"{path}/rows")
 
 
 def dedupe_landed_messages(spark: SparkSession, root: str) -> DataFrame:

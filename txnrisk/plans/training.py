@@ -19,7 +19,10 @@ FEATURE_ORDER = list(MONEY_FIELDS) + list(FEATURE_COLUMNS)
 
 
 def stratified_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    return training.stratified_split(ledger(spark, root)).select("line_no", "isFraud", "part")
+    """Split the history and write its test part, features and label, as the holdout table."""
+    split, _ = _training_frame(spark, root)
+    training.write_holdout(split.filter(F.col("part") == "test"), scratch_path(spark, "holdout"), FEATURE_ORDER)
+    return split.select("line_no", "isFraud", "part")
 
 
 def class_weight(spark: SparkSession, root: str) -> DataFrame:
@@ -28,10 +31,10 @@ def class_weight(spark: SparkSession, root: str) -> DataFrame:
 
 def _training_frame(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """History with features, type codes learned in order of first appearance, and the split."""
-    history = ledger(spark, root).persist()
-    mapping = fit_type_mapping(history).persist()
+    history = write_once(ledger(spark, root), "typed-ledger")
+    mapping = write_once(fit_type_mapping(history), "type-mapping")
     featured = apply_type_mapping(with_features(history, []), mapping)
-    split = training.stratified_split(featured).persist()
+    split = write_once(training.stratified_split(featured), "split")
     return split, mapping
 
 
