@@ -41,6 +41,16 @@ def dead_letter_rate_by_hour(messages: DataFrame, time_col: str = "record_ts") -
     return out.withColumn("share", F.col("dead_letters") / F.col("messages"))
 
 
+def topic_losses(messages: DataFrame) -> DataFrame:
+    """Per topic partition: offsets that never landed between the first and the last one, and repeated rows."""
+    records = messages.groupBy("topic_part", "topic_offset").agg(F.count(F.lit(1)).alias("_copies"))
+    out = records.groupBy("topic_part").agg(
+        F.min("topic_offset").alias("first_offset"), F.max("topic_offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("_copies") - 1).alias("repeated_rows"))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return out.select("topic_part", "first_offset", "last_offset", "records", missing.alias("missing"), "repeated_rows")
+
+
 def late_messages(messages: DataFrame, max_lag_seconds: float = 600.0, id_col: str = "msg_id",
                   time_col: str = "record_ts") -> DataFrame:
     """Messages whose record time trails the newest earlier arrival by more than the limit.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import LATENCY_BUCKETS
+from txnrisk.operators.landing import hour_start
 
 # Words that mark an unhealthy log line, matched in any letter case.
 UNHEALTHY_PATTERN = r"(?i)(exception|error|terminated)"
@@ -91,6 +92,34 @@ def progress_metrics(events: DataFrame) -> DataFrame:
     ).select("query_name", "batch_id", "attempts", *[F.col(f"_p.{c}").alias(c) for c in PROGRESS_FIELDS])
 
 
+def health_timeline(deliveries: DataFrame, calls: DataFrame, events: DataFrame, logs: DataFrame) -> DataFrame:
+    """One row per UTC hour with an event in any table: deliveries, requests, stream rows and log errors.
+
+    Each table is summed by hour first, so only hours are brought together.
+    """
+    def by_hour(df: DataFrame, time_col: str, **counts: Column) -> DataFrame:
+        return df.groupBy(hour_start(F.col(time_col)).alias("hour_start")).agg(*[c.alias(n) for n, c in counts.items()])
+
+    # Copies of a line are the same line, so its hour and text may come from either.
+    lines = logs.groupBy("log_id").agg(F.min("ts").alias("ts"), F.max(F.col("message").rlike(UNHEALTHY_PATTERN)).alias("_error"))
+    parts = [
+        by_hour(deliveries, "produced_at", delivered=F.count_if(F.col("error").isNull()),
+                delivery_errors=F.count_if(F.col("error").isNotNull())),
+        by_hour(calls, "received_at", api_requests=F.count(F.lit(1)), api_errors=F.count_if(F.col("status") >= 500)),
+        by_hour(progress_metrics(events), "ts",
+                scored_input_rows=F.sum(F.when(F.col("query_name") == "scored_sink", F.col("num_input_rows"))),
+                max_batch_duration_ms=F.max("batch_duration_ms")),
+        by_hour(lines, "ts", log_errors=F.count_if("_error")),
+    ]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part, allowMissingColumns=True)
+    counts = [c for part in parts for c in part.columns if c not in ("hour_start", "max_batch_duration_ms")]
+    out = together.groupBy("hour_start").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.max("max_batch_duration_ms").alias("max_batch_duration_ms"))
+    return out.select("hour_start", *counts[:5], "max_batch_duration_ms", *counts[5:])
+
+
 def stream_health(events: DataFrame) -> DataFrame:
     """Per query: batches, runs, restarts, rows, empty batches and batch durations."""
     per_batch = progress_metrics(events).groupBy("query_name").agg(

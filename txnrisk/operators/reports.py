@@ -140,6 +140,16 @@ def fraud_exposure_by_type(df: DataFrame) -> DataFrame:
         _capital().alias("flagged_amount"))
 
 
+def sender_profile(df: DataFrame) -> DataFrame:
+    """Per sending account (exact text): rows, flagged rows, flagged money, top probability, last flagged time."""
+    amount = F.sum(F.when(_flagged() & _real_amount(), F.col("amount")))
+    return df.groupBy("nameOrig").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(_flagged()).alias("flagged"),
+        F.coalesce(amount, F.lit(0.0)).alias("flagged_amount"),
+        F.max("fraud_probability").alias("max_fraud_probability"),
+        F.max(F.when(_flagged(), F.col(TIME_COL))).alias("last_flagged_ts"))
+
+
 def risk_distribution(df: DataFrame) -> DataFrame:
     """Rows per stored risk level."""
     return df.groupBy("risk_level").agg(F.count(F.lit(1)).alias("rows"))

@@ -15,13 +15,17 @@ A body that is not one JSON object fails as ``body``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.features import encode_type
 from txnrisk.functions.hashing import unit_interval
 from txnrisk.functions.rows import rows_where
 from txnrisk.operators.scoring import featurize_and_score
-from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS
+from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, TRANSACTION_TYPES
 from txnrisk.sources.model_store import ModelBundle
 from txnrisk.sources.workspace import write_once
 
@@ -121,6 +125,18 @@ def assign_variant(df: DataFrame, fraction: float, seed: int = 42, id_col: str =
     return df.withColumn("variant", F.when(u < F.lit(fraction), "challenger").otherwise("champion"))
 
 
+def coding_skew(requests: DataFrame, model: ModelBundle, fixed: Sequence[str] = TRANSACTION_TYPES) -> DataFrame:
+    """How far ``model`` shifts if types are encoded by the ``fixed`` order instead of its own; one row."""
+    both = featurize_and_score(requests, model, output="_own")
+    both = featurize_and_score(both, replace(model, type_codes=tuple(fixed)), output="_fixed")
+    return both.agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(encode_type(model.type_codes) != encode_type(fixed)).alias("miscoded"),
+        F.count_if((F.col("_own") > 0.5) != (F.col("_fixed") > 0.5)).alias("flags_changed"),
+        F.avg(F.abs(F.col("_own") - F.col("_fixed"))).alias("mean_abs_difference")).select(
+        F.lit(model.model_version).cast("int").alias("model_version"), F.lit(model.stage).alias("stage"), "*")
+
+
 def predict(requests: DataFrame, champion: ModelBundle, challenger: ModelBundle | None = None,
             fraction: float = 0.0, seed: int = 42, id_col: str = "call_id") -> DataFrame:
     """Score valid requests with the assigned model: probability, version and variant.

@@ -28,6 +28,11 @@ def stream_health_by_query(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.stream_health(read_table(spark, root, "progress_events"))
 
 
+def system_health_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly health of producer, prediction service, stream and containers in one table."""
+    return monitoring.health_timeline(*[read_table(spark, root, t) for t in ("deliveries", "api_calls", "progress_events", "container_logs")])
+
+
 # Reference SQL (DuckDB) for the telemetry plans; the tests compare the plans with it.
 LATEST_PROGRESS_PER_BATCH_SQL = r"""
 SELECT query_name, batch_id, attempts, run_id, ts, num_input_rows, input_rows_per_second,

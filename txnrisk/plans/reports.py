@@ -109,3 +109,8 @@ def investigator_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
         part = frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("section"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def sender_fraud_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to look into: scored and flagged transactions per sending account."""
+    return reports.sender_profile(scored(spark, root))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.config import LATENCY_BUCKETS
 from txnrisk.operators import monitoring, service
 from txnrisk.schema import LABEL_FIELDS, MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS
-from txnrisk.plans.common import bundle
+from txnrisk.plans.common import bundle, registry
 from txnrisk.sources.tables import read_table
+from txnrisk.sources.workspace import write_once
 
 
 def validate_api_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -28,6 +31,14 @@ def route_ab_variants(spark: SparkSession, root: str) -> DataFrame:
     return service.predict(requests, champion, challenger, fraction=0.2, seed=42)
 
 
+def serving_code_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered version, what fixed type codes in the service do to its predictions."""
+    requests = write_once(service.valid_requests(read_table(spark, root, "api_calls")), "valid-requests")
+    versions = [r[0] for r in registry(spark, root).select("model_version").orderBy("model_version").collect()]
+    rows = [service.coding_skew(requests, bundle(spark, root, stage=None, version=v)) for v in versions]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def variant_latency_stats(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.variant_stats(read_table(spark, root, "api_calls"))
 

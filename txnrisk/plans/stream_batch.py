@@ -83,3 +83,16 @@ FROM lead WHERE epoch_us(lead_ts) - epoch_us(record_ts) > 600000000"""
 
 # Reference SQL (DuckDB): copies written twice share a msg_id and are identical.
 DEDUPED_MESSAGES_SQL = "SELECT DISTINCT * FROM payment_messages"
+
+
+def topic_loss_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Records that the topic lost before they landed; the stream job doesn't stop for them."""
+    return landing.topic_losses(messages(spark, root))
+
+
+def processing_time_window_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Windowed metrics by time of scoring, as operators watch them live."""
+    paths = job.StreamPaths.under(scratch_path(spark, "stream-job"))
+    source = job.read_message_table(spark, table_path(root, "payment_messages"))
+    job.run_stream_job(source, bundle(spark, root), paths, trigger={"availableNow": True}, time_col="processed_at")
+    return job.current_window_metrics(spark, paths.window_metrics)

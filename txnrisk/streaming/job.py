@@ -153,17 +153,18 @@ def start_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
                      cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
                      name_prefix: str = "",
                      writers: dict[str, Callable[[DataFrame, int], None]] | None = None,
-                     ) -> list[StreamingQuery]:
+                     time_col: str = "record_ts") -> list[StreamingQuery]:
     """Start the three queries of the job; each resumes from its own checkpoint.
 
     ``writers`` replaces the foreachBatch function of a sink by name (for
     example a MongoDB or Kafka writer); the default writes idempotent
-    Parquet folders per micro-batch.
+    Parquet folders per micro-batch. Windows are cut by ``time_col``: the
+    record time, or ``processed_at`` for the time of scoring.
     """
     specs = [
         ("dead_letter_sink", dead_letter_rows(source), paths.dead_letters, "append"),
         ("scored_sink", scored_rows(source, bundle, cfg), paths.scored, "append"),
-        ("window_metrics", window_metric_rows(source, bundle, cfg), paths.window_metrics, "update"),
+        ("window_metrics", window_metric_rows(source, bundle, cfg, time_col), paths.window_metrics, "update"),
     ]
     return [
         _start_sink(frame, f"{name_prefix}{name}", out, os.path.join(paths.checkpoints, name), mode,
@@ -196,9 +197,10 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None, poll_
 
 def run_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
                    cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
-                   writers: dict[str, Callable[[DataFrame, int], None]] | None = None) -> None:
+                   writers: dict[str, Callable[[DataFrame, int], None]] | None = None,
+                   time_col: str = "record_ts") -> None:
     """Run the job until every query ends (``{"availableNow": True}`` drains and stops)."""
-    await_all(start_stream_job(source, bundle, paths, cfg, trigger, writers=writers))
+    await_all(start_stream_job(source, bundle, paths, cfg, trigger, writers=writers, time_col=time_col))
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
@@ -211,6 +213,13 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def scored_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """Per micro-batch folder of the scored store: rows, and the first and last message id and record time."""
+    return spark.read.schema("msg_id bigint, record_ts timestamp, batch_id bigint").parquet(path).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id"),
+        F.min("record_ts").alias("first_record_ts"), F.max("record_ts").alias("last_record_ts"))
+
+
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     schema = "msg_id bigint, value string"
     try:
