@@ -1,6 +1,8 @@
 import datetime as dt
 
-from txnrisk.operators import landing, monitoring, reports, service
+from pyspark.sql import functions as F
+
+from txnrisk.operators import landing, monitoring, reports, service, windows
 
 T0 = dt.datetime(2026, 4, 1, 10, 0)
 
@@ -69,3 +71,27 @@ def test_containers_last_lines_count_copies_once(spark):
     logs = spark.createDataFrame(rows, "log_id bigint, ts timestamp, container struct<name:string>, message string")
     assert [tuple(r) for r in monitoring.log_health(logs, 5).collect()] == [("a", 5, 0, False)]
     assert [tuple(r) for r in monitoring.log_health(logs, 6).collect()] == [("a", 6, 1, True)]
+
+
+def test_dead_letters_with_a_misspelt_step_are_recovered(spark):
+    from txnrisk.sources import messages as msg
+
+    steps = ['"12"', '" +7 "', "12.0", '"12.0"', "12.5", "null", '"x"', "true", '"3000000000"', "3e9", '"-3"']
+    payloads = [f'{{"step":{s},"type":"DEBIT","amount":1.5}}' for s in steps] + ['{"Step":1}', "no", None, '{"step":"1"} x']
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_id bigint, value string")
+    got = {r["msg_id"]: r for r in msg.recover_dead_letters(df).collect()}
+    assert len(got) == len(payloads)
+    assert {i: r["step"] for i, r in got.items() if r["recovered"]} == {0: 12, 1: 7, 2: 12, 10: -3}
+    assert got[0]["amount"] == 1.5 and got[4]["amount"] is None and got[4]["type"] is None
+    again = msg.encode_messages(msg.recover_dead_letters(df).where("recovered"), "msg_id").withColumn("record_ts", F.current_timestamp())
+    assert msg.parse_transaction_messages(again).count() == 4
+
+
+def test_window_gap(spark):
+    window = "window struct<start:timestamp,end:timestamp>, type string, total_transactions bigint, fraud_count bigint, avg_fraud_score double, total_amount double"
+    nan = float("nan")
+    batch = [((_at(0), _at(5)), None, 3, 1, 0.5, 9.0), ((_at(0), _at(5)), "A", 1, 0, 0.1, nan), ((_at(5), _at(10)), "A", 2, 2, 0.9, None)]
+    streamed = [((_at(0), _at(5)), None, 2, 1, 0.75, 8.0), ((_at(0), _at(5)), "A", 1, 0, 0.1, nan)]
+    got = {(r["window"]["start"], r["type"]): tuple(r)[2:] for r in windows.window_gap(
+        spark.createDataFrame(streamed, window), spark.createDataFrame(batch, window)).collect()}
+    assert got == {(_at(0), None): (-1, 0, -1.0, 0.25), (_at(0), "A"): (0, 0, 0.0, 0.0), (_at(5), "A"): (-2, -2, 0.0, None)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
@@ -14,6 +14,26 @@ def with_lateness(df: DataFrame, time_col: str = "record_ts",
     return df.withWatermark(time_col, cfg.watermark_delay)
 
 
+def window_gap(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per window and type of ``batch``: streamed minus batch metrics, to see what the watermark dropped.
+
+    A pair that the stream lacks counts as 0, with a null ``score_gap``.
+    Equal totals give 0, two nulls or NaN included; otherwise a null total
+    counts as 0.
+    """
+    same_key = [F.col("b.window.start") == F.col("s.window.start"), F.col("b.type").eqNullSafe(F.col("s.type"))]
+    both = batch.alias("b").join(streamed.alias("s"), same_key, "left")
+
+    def gap(name: str) -> Column:
+        own, other = F.col(f"s.{name}"), F.col(f"b.{name}")
+        return F.when(own.eqNullSafe(other), 0).otherwise(F.coalesce(own, F.lit(0)) - F.coalesce(other, F.lit(0)))
+
+    return both.select(
+        "b.window", "b.type", gap("total_transactions").cast("bigint").alias("transactions_gap"),
+        gap("fraud_count").cast("bigint").alias("fraud_gap"), gap("total_amount").cast("double").alias("amount_gap"),
+        (F.col("s.avg_fraud_score") - F.col("b.avg_fraud_score")).alias("score_gap"))
+
+
 def window_metrics(scored: DataFrame, time_col: str = "record_ts",
                    cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per tumbling window of ``time_col`` and type: rows, flagged rows, mean score, amount.

@@ -10,7 +10,7 @@ from txnrisk.operators import landing, windows
 from txnrisk.plans.common import bundle, messages, scored, stream_rows
 from txnrisk.sources import messages as msg
 from txnrisk.sources.tables import table_path
-from txnrisk.sources.workspace import scratch_path
+from txnrisk.sources.workspace import scratch_path, write_once
 from txnrisk.streaming import job
 
 
@@ -96,3 +96,12 @@ def processing_time_window_metrics(spark: SparkSession, root: str) -> DataFrame:
     source = job.read_message_table(spark, table_path(root, "payment_messages"))
     job.run_stream_job(source, bundle(spark, root), paths, trigger={"availableNow": True}, time_col="processed_at")
     return job.current_window_metrics(spark, paths.window_metrics)
+
+
+def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the dead letters that can be recovered again, and keep the rest as they are; returns what became of each."""
+    path = scratch_path(spark, "replayed-letters")
+    letters = write_once(msg.recover_dead_letters(msg.route_dead_letters(messages(spark, root))), "dead-letters")
+    msg.write_messages(msg.encode_messages(letters.where("recovered"), "msg_id"), "parquet", path=f"{path}/published")
+    letters.where("NOT recovered").select("msg_id", "value").write.parquet(f"{path}/dead_letters")
+    return letters.drop("value")

@@ -28,17 +28,20 @@ def payload_text(value_col: str = "msg_value") -> Column:
     return F.col(value_col).cast("string")
 
 
-def parse_messages(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Add the parsed record struct; the raw payload stays for dead letters.
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """The record in ``text``, null unless the text is one JSON object alone.
 
     The payload is read as the content of an array: only one object alone
     gives an array of one element, so text after the object isn't ignored.
     """
-    listed = F.concat(F.lit("["), payload_text(value_col), F.lit("]"))
-    records = F.from_json(listed, T.ArrayType(TRANSACTION_SCHEMA), JSON_OPTIONS)
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
     # A lambda names the array, so the text is parsed once.
-    only = F.transform(F.array(records), lambda found: F.when(F.size(found) == 1, found[0]))
-    return df.withColumn(PARSED, only[0])
+    return F.transform(F.array(records), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
+def parse_messages(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Add the parsed record struct; the raw payload stays for dead letters."""
+    return df.withColumn(PARSED, _one_object(payload_text(value_col), TRANSACTION_SCHEMA))
 
 
 def usable(parsed: DataFrame) -> Column:
@@ -69,6 +72,26 @@ def route_dead_letters(messages: DataFrame) -> DataFrame:
     return dead_letters(parse_messages(messages))
 
 
+def recover_dead_letters(dead: DataFrame, id_col: str = "msg_id") -> DataFrame:
+    """Every dead letter with ``recovered`` and, if its step was only spelled wrongly, the record's fields.
+
+    A step may be a string of digits with a sign and white space around it,
+    or a number with a zero fraction. The payload stays in ``value``.
+    """
+    def with_step(kind: T.DataType) -> T.StructType:
+        return T.StructType([T.StructField("step", kind) if f.name == "step" else f for f in TRANSACTION_SCHEMA.fields])
+
+    # Read as a number, a string gives null; read as text, both give their spelling.
+    read = dead.withColumns({"_number": _one_object(F.col("value"), with_step(T.DoubleType())),
+                             "_text": _one_object(F.col("value"), with_step(T.StringType()))})
+    number, text = F.col("_number.step"), F.col("_text.step")
+    step = F.when(number.isNotNull(), F.when((number % 1 == 0) & (F.abs(number + 0.5) < 2**31), number.cast("int"))).otherwise(
+        F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.regexp_replace(text, r"\s", "").try_cast("int")))
+    out = read.withColumns({"step": step, "recovered": step.isNotNull()})
+    return out.select(id_col, "recovered", "step", *[F.when(F.col("recovered"), F.col(f"_text.{name}")).alias(name)
+                                                     for name in TRANSACTION_FIELDS if name != "step"], "value")
+
+
 def dedupe_landed(messages: DataFrame, id_col: str = "msg_id") -> DataFrame:
     """One row per landing id; the landing wrote some rows twice as identical copies.
 
