@@ -57,6 +57,24 @@ def test_mixture_meets_its_targets(table):
         assert np.allclose(sampled.groupby(got[dimension]).sum() / sampled.sum(), target, atol=0.03)
 
 
+def test_one_rare_document_hardly_changes_how_many_others_are_kept(table):
+    rows = _rows()
+    before = mixing.mix(table(rows, DOCS)).toPandas()
+    got = mixing.mix(table(rows + [(9000, "one two | three", "xx", "new", "", "")], DOCS)).toPandas()
+    others = got[got["doc_id"] != 9000]
+    assert len(got) == len(rows) + 1 and set(got["source"]) - set(before["source"]) == {"new"}
+    assert abs(others["probability"].mean() / before["probability"].mean() - 1) < 0.01
+
+
+def test_rare_values_share_a_target(table):
+    cells = "source string, tokens long"
+    big = [("a", 6000), ("b", 3000)]
+    few = mixing.target_groups(table([*big, ("r", 10), ("s", 20)], cells), "source").collect()
+    assert dict(map(tuple, few)) == {"a": "a", "b": "b", "r": "b", "s": "b"}
+    many = mixing.target_groups(table([*big, *[(f"r{i}", 50) for i in range(10)]], cells), "source").collect()
+    assert dict(map(tuple, many)) == {"a": "a", "b": "b", **{f"r{i}": "r0" for i in range(10)}}
+
+
 def test_mixture_of_odd_rows(table):
     rows = [(None, None, None, None, None, None), (1, "", "en", "a", "", ""), (1, "x y", None, "a", "", ""), (1, "x y", None, "a", "", "")]
     documents = table(rows, DOCS)
