@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.sources.workspace import scratch_path
 
-# Row number within one reading of a stored table.
+# Row number within a stored table.
 ROW = "__row"
 
 
@@ -25,8 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def numbered(documents: DataFrame) -> DataFrame:
     """``documents`` with a number for each row in the column ``ROW``.
 
-    Rows can be told apart although ids are null or repeat. The numbers are
-    the same each time only if ``documents`` is a stored table, whose splits
-    and row order don't change.
+    Rows can be told apart although ids are null or repeat. A number is made
+    of the row's file and its place in that file, so it is the same in every
+    job, however the cluster's size splits the scan. ``documents`` must be a
+    stored Parquet table.
     """
-    return documents.withColumn(ROW, F.monotonically_increasing_id())
+    def plain(path: Column) -> Column:
+        return F.regexp_replace(path, "^([^/:]+:)/+", "$1/")  # file:///a and file:/a are one path
+
+    files = documents.sparkSession.range(1).select(
+        F.posexplode(F.split(F.lit("\n".join(sorted(documents.inputFiles()))), "\n")).alias("__file", "__path"))
+    place = documents.metadataColumn("_metadata")
+    placed = documents.select("*", place["row_index"].alias("__index"), plain(place["file_path"]).alias("__path"))
+    file = F.coalesce("__file", F.raise_error(F.concat(F.lit("not a file of the table: "), "__path")).cast("int"))
+    return (placed.join(F.broadcast(files.select("__file", plain(F.col("__path")).alias("__path"))), "__path", "left")
+            .withColumn(ROW, F.shiftleft(file.cast("long"), 40) + F.col("__index")).drop("__file", "__path", "__index"))
