@@ -105,6 +105,14 @@ def test_text_probabilities(table):
     assert len({r[ROW] for r in got}) == len(rows)
 
 
+def test_long_unseen_words_keep_their_probability(table):
+    rows = _documents(50)[0] + [(999, "", "en", "", 0, "", "")] + [(1000 + n, "漢" * n, "zh", "", n, "", "") for n in (200, 2000)]
+    documents, model_file = table(rows, DOCS, 1), tokenizer_path("piece_bpe_32k.model")
+    for training in (F.col("doc_id") < 1000, F.col("text") == ""):
+        got = language_model.score_texts(documents, training, model_file).orderBy("score").limit(2).collect()
+        assert 9 < got[0]["score"] / got[1]["score"] < 11 and math.isfinite(got[0]["score"])
+
+
 def test_text_probabilities_without_training_texts(table):
     rows = [(1, "a b", "en", "s", 3, "", "")]
     got = language_model.score_texts(table(rows, DOCS, 1), F.lit(False), tokenizer_path("piece_bpe_32k.model")).collect()

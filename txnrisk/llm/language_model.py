@@ -148,6 +148,15 @@ def _words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
+def _log_discounted(uses: np.ndarray, discount: float, types: float, log_chance: np.ndarray) -> np.ndarray:
+    """Log of the discounted ``uses`` plus the words' part of what discounting ``types`` words sets aside.
+
+    It stays a logarithm, as the chance of a long word is too small for a plain number.
+    """
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(np.maximum(uses - discount, 0)), np.log(discount * types) + log_chance)
+
+
 def common_classes(documents: DataFrame, class_col: str, most: int = MOST_CLASSES) -> list[str]:
     """The ``most`` commonest values of ``class_col``; the others are one more class."""
     return [r[0] for r in documents.where(F.col(class_col).isNotNull()).groupBy(F.col(class_col).cast("string").alias("c"))
@@ -201,29 +210,30 @@ def score_texts(documents: DataFrame, training: Column, model_file: str, text_co
     types = np.array([size[f"types_{u}"] for u in uses], float)
     total, distinct = int(tokens.sum()), size["types"] + (ends.sum() > 0)
     discount = min(0.95, max(0.1, size["once"] / max(1, size["once"] + 2 * size["twice"])))
+    # Where all training texts are empty, spellings get their share from the ends.
+    end_uses = (ends.sum() - (0 if size["types"] else discount)) if total else 0.5
     shared = spark.sparkContext.broadcast(fit_pieces(learnt, load_pieces(model_file)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelt = np.exp(spelling_log_likelihoods([w.decode("utf-8", "replace") for w in batch["word"].to_pylist()], shared.value))
-            seen = batch["uses"].to_numpy()
-            chance = (np.maximum(seen - discount, 0) + discount * size["types"] * spelt) / total if total else spelt
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.maximum(chance, 1e-300))],
-                                             names=["word", *uses, "chance"])
+            chance = spelling_log_likelihoods([w.decode("utf-8", "replace") for w in batch["word"].to_pylist()], shared.value)
+            if total:
+                chance = _log_discounted(batch["uses"].to_numpy(), discount, max(size["types"], 1), chance) - np.log(total)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(chance)], names=["word", *uses, "log_chance"])
 
     weighed = words.select("word", *uses, "uses").mapInArrow(
-        weigh, "word binary, " + ", ".join(f"{u} long" for u in uses) + ", chance double")
+        weigh, "word binary, " + ", ".join(f"{u} long" for u in uses) + ", log_chance double")
     wanted = held.select("chunk", "word").join(weighed, "word")
 
     def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(words["word"].to_pylist())}
         end = len(words)
         seen = np.column_stack([np.stack([words[u].to_numpy() for u in uses]), ends])
-        chance = np.append(words["chance"].to_numpy(), max(ends.sum(), 0.5) / max(total, 1))
+        chance = np.append(words["log_chance"].to_numpy(), np.log(end_uses / max(total, 1)))
         base = np.log10((seen.sum(axis=0) + 0.5) / (total + 0.5 * (distinct + 1)))
         used = np.flatnonzero(tokens)
-        by_kind = np.stack([np.log10((np.maximum(seen[k] - discount, 0) + discount * (types[k] + 1) * chance) / tokens[k])
-                            for k in used] or [np.log10(chance)])
+        by_kind = np.stack([_log_discounted(seen[k], discount, types[k] + 1, chance) - np.log(tokens[k])
+                            for k in used] or [chance]) / np.log(10)
         prior = np.log10(ends[used] / ends.sum()) if len(used) else np.zeros(1)
         found = []
         for text in texts["text"]:
