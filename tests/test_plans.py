@@ -60,6 +60,15 @@ def test_plan_matches_sql(spark, data_dir, duck, plan, sql):
     assert got == want
 
 
+def test_evaluations_build_up_a_record(spark, data_dir, tmp_path):
+    path = str(tmp_path / "evaluations")
+    runs = [evaluation.evaluate_registered_model(spark, data_dir, path).first() for _ in range(2)]
+    record = spark.read.parquet(path).orderBy("evaluated_at").collect()
+    assert [r["model_version"] for r in record] == [r["model_version"] for r in runs]
+    assert [r["auc_roc"] for r in record] == [r["auc_roc"] for r in runs]
+    assert record[0]["evaluated_at"] < record[1]["evaluated_at"]
+
+
 def test_stream_split_and_counts(spark, data_dir):
     valid = stream_batch.parse_transaction_messages(spark, data_dir).count()
     dead = stream_batch.route_dead_letters(spark, data_dir).count()

@@ -59,14 +59,21 @@ def champion_inputs() -> list[str]:
     return ["step", "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
 
-def evaluate_registered_model(spark: SparkSession, root: str) -> DataFrame:
-    """The latest registered version scored on the whole labelled history, recorded against the version."""
+def evaluate_registered_model(spark: SparkSession, root: str, evaluations: str | None = None) -> DataFrame:
+    """The latest registered version scored on the whole labelled history.
+
+    With ``evaluations``, the path of a Parquet table, the row is appended to
+    it with the time as ``evaluated_at``, so a record of all versions builds up.
+    """
     latest = bundle(spark, root, stage=None)
     scored_history = featurize_and_score(ledger(spark, root), latest)
     summary = evaluation.evaluation_summary(scored_history)
     record = summary.select(F.lit(latest.model_version).alias("model_version"), "rows", "tn", "fp", "fn", "tp",
                             "precision", "recall", "f1", "auc_roc")
-    return write_once(record, "evaluations")
+    record = write_once(record, "evaluation")
+    if evaluations:
+        record.withColumn("evaluated_at", F.current_timestamp()).write.mode("append").parquet(evaluations)
+    return record
 
 
 def _latest_evaluation_sql() -> str:
