@@ -44,9 +44,9 @@ def test_newest_rows_filter_reaches_the_scan(spark, tmp_path):
 
 
 def test_report_aggregates_read_only_their_columns(spark, data_dir, tmp_path):
-    from txnrisk.plans.common import scored_table
+    from txnrisk.plans.store import stored_scores
 
-    store = scored_table(spark, data_dir)
+    store = stored_scores(spark, data_dir)
     plan = _plan(reports.fraud_exposure_by_type(store))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
     assert "nameOrig" not in read_schema and "msg_value" not in read_schema

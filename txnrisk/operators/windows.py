@@ -51,3 +51,17 @@ def window_metrics(scored: DataFrame, time_col: str = "record_ts",
     ).select(
         F.struct(F.col("window.start").alias("start"), F.col("window.end").alias("end")).alias("window"),
         "type", "total_transactions", "fraud_count", "avg_fraud_score", "total_amount")
+
+
+def merged_window_metrics(sums: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`window_metrics` from the sums that :func:`txnrisk.operators.totals.batch_sums` makes of each part.
+
+    A part's sums carry the largest time of their window, so on a stream the
+    watermark rises, and drops late rows, as it would with the rows themselves.
+    """
+    return sums.groupBy(F.window("time", cfg.window_size).alias("window"), "type").agg(
+        F.sum("rows").alias("total_transactions"), F.sum("flagged").alias("fraud_count"),
+        (F.sum("score_sum") / F.sum("rows")).alias("avg_fraud_score"), F.sum("amount_sum").alias("total_amount"),
+    ).select(
+        F.struct(F.col("window.start").alias("start"), F.col("window.end").alias("end")).alias("window"),
+        "type", "total_transactions", "fraud_count", "avg_fraud_score", "total_amount")

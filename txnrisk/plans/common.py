@@ -1,7 +1,6 @@
 """Shared inputs of the query plans: typed history, parsed stream and scored rows.
 
-Nothing is kept from one call to the next, so every job sees the tables as
-they are when it runs.
+Nothing here is kept from one call to the next.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from txnrisk.sources.ledger import coerce_transactions
 from txnrisk.sources.messages import parse_transaction_messages
 from txnrisk.sources.model_store import ModelBundle, load_bundle
 from txnrisk.sources.tables import read_table, spread
-from txnrisk.sources.workspace import write_once
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
@@ -45,10 +43,8 @@ def stream_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored(spark: SparkSession, root: str, route: str = "auto") -> DataFrame:
-    """Every landed message scored, in batch form, when the result is read."""
-    return score_transactions(stream_rows(spark, root), bundle(spark, root), route=route)
-
+    """Every landed message scored anew, in batch form, when the result is read.
 
-def scored_table(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`scored` written first, for a job that reads the rows several times."""
-    return write_once(scored(spark, root), "scored-rows")
+    Reports read the stored scores instead (:mod:`txnrisk.plans.store`).
+    """
+    return score_transactions(stream_rows(spark, root), bundle(spark, root), route=route)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.features import indicators_to_int, with_features
 from txnrisk.operators import drift
-from txnrisk.plans.common import bundle, ledger, scored
+from txnrisk.plans.common import bundle, ledger
+from txnrisk.plans.store import stored_scores
 
 # Columns with more distinct values get a test that needs them in order.
 FEW_VALUES = 5
@@ -18,7 +19,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[
     champion = bundle(spark, root)
     cols = list(champion.feature_cols)
     reference = drift.drop_labels(with_features(ledger(spark, root), champion.type_codes)).select(*cols)
-    current = drift.drop_labels(indicators_to_int(scored(spark, root))).select(*cols)
+    current = drift.drop_labels(indicators_to_int(stored_scores(spark, root))).select(*cols)
     return reference, current, cols
 
 

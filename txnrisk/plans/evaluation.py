@@ -8,32 +8,33 @@ from pyspark.sql import functions as F
 from txnrisk.functions.rows import one_row
 from txnrisk.operators import evaluation
 from txnrisk.operators.scoring import featurize_and_score
-from txnrisk.plans.common import bundle, ledger, scored, stream_rows
+from txnrisk.plans.common import bundle, ledger, stream_rows
+from txnrisk.plans.store import stored_scores
 from txnrisk.sources.workspace import write_once
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.confusion_matrix(scored(spark, root))
+    return evaluation.confusion_matrix(stored_scores(spark, root))
 
 
 def precision_recall_f1(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.precision_recall_f1(scored(spark, root))
+    return evaluation.precision_recall_f1(stored_scores(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.roc_auc(scored(spark, root))
+    return evaluation.roc_auc(stored_scores(spark, root))
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.approx_roc_auc(scored(spark, root))
+    return evaluation.approx_roc_auc(stored_scores(spark, root))
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.threshold_sweep(scored(spark, root))
+    return evaluation.threshold_sweep(stored_scores(spark, root))
 
 
 def label_agreement_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.label_agreement_by_type(scored(spark, root))
+    return evaluation.label_agreement_by_type(stored_scores(spark, root))
 
 
 def champion_challenger_comparison(spark: SparkSession, root: str) -> DataFrame:

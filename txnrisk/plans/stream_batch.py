@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import rule_engine_flag, rule_triggered
 from txnrisk.operators import landing, windows
-from txnrisk.plans.common import bundle, messages, scored, stream_rows
+from txnrisk.plans.common import bundle, messages, stream_rows
+from txnrisk.plans.store import stored_scores
 from txnrisk.sources import messages as msg
 from txnrisk.sources.tables import table_path
 from txnrisk.sources.workspace import scratch_path, write_once
@@ -43,7 +44,7 @@ def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
-    return windows.window_metrics(scored(spark, root))
+    return windows.window_metrics(stored_scores(spark, root))
 
 
 def avro_contract_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,22 @@
-"""The stream scoring job: one message source fanned out to three sinks.
+"""The stream scoring job: one message source, scored once, fanned out to several sinks.
+
+Each micro-batch is parsed and scored once. It leaves three folders:
 
-* dead letters: messages without a usable step, as their original payload;
 * scored rows: every usable message with features, probability and decisions;
-* window metrics: per 5-minute window of record time and type, under a
-  watermark, emitted in update mode.
-
-Each sink is its own streaming query with its own checkpoint folder
-(siblings under one root), so each resumes independently after a stop.
-Sinks write through ``foreachBatch`` into a folder per micro-batch id,
-replacing that folder: a micro-batch replayed after a failure overwrites
-its own output and never appends twice. A failing write raises and fails
-the query instead of being skipped. The row-level transforms are the same
-functions the batch jobs use.
+* rejected messages, as their original payload;
+* sums per window, type and risk level, from which the running totals and
+  the window metrics follow without reading the rows again.
+
+The other sinks are streaming queries of their own over these folders: dead
+letters go to their topic or folder, and window metrics are merged under a
+watermark and emitted in update mode. Each query has its own checkpoint, so
+a sink that fails or starts later repeats no other work. Further sinks can
+:func:`follow_scored` in the same way.
+
+A micro-batch folder appears only when it is complete and never changes
+(:func:`txnrisk.sources.workspace.publish_folder`). A micro-batch that runs again
+after a failure skips what it had published. A failing write raises and
+fails the query instead of being skipped.
 """
 
 from __future__ import annotations
@@ -28,29 +33,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators.scoring import score_transactions
-from txnrisk.operators.windows import window_metrics, with_lateness
+from txnrisk.operators.totals import SUMS_SCHEMA, batch_sums, merged
+from txnrisk.operators.windows import merged_window_metrics, with_lateness
 from txnrisk.schema import SCORED_SCHEMA, WINDOW_METRICS_SCHEMA
 from txnrisk.sources import messages as msg
 from txnrisk.sources.model_store import ModelBundle
+from txnrisk.sources.tables import spread
+from txnrisk.sources.workspace import folder_exists, folder_numbers, make_folder, publish_folder
 
 LANDED_SCHEMA = ("msg_id bigint, topic_part int, topic_offset bigint, record_ts timestamp, "
                  "msg_key binary, msg_value binary")
 LANDED_COLUMNS = ("msg_id", "topic_part", "topic_offset", "record_ts", "msg_key", "msg_value")
 
 
+# The totals of all micro-batches so far are folded into one folder after this many.
+FOLD_BATCHES = 50
+
+
 @dataclass(frozen=True)
 class StreamPaths:
-    """Output folders and the checkpoint root of one deployment of the job."""
+    """Output folders and the checkpoint root of one deployment of the job; they belong together."""
 
     scored: str
     dead_letters: str
     window_metrics: str
     checkpoints: str
+    rejected: str
+    sums: str
+    totals: str
 
     @classmethod
     def under(cls, root: str) -> "StreamPaths":
-        return cls(os.path.join(root, "scored"), os.path.join(root, "dead_letters"),
-                   os.path.join(root, "window_metrics"), os.path.join(root, "checkpoints"))
+        return cls(*(os.path.join(root, name) for name in (
+            "scored", "dead_letters", "window_metrics", "checkpoints", "rejected", "sums", "totals")))
 
 
 def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str] | None = None,
@@ -86,69 +101,100 @@ def read_message_table(spark: SparkSession, path: str) -> DataFrame:
     return read_message_stream(spark, "parquet", path=f"{path[:-1]}[{path[-1]}]", schema=LANDED_SCHEMA)
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"batch_id={batch_id}")
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each micro-batch to ``path/batch_id=<id>``.
+    """A foreachBatch function that publishes each micro-batch as ``path/batch_id=<id>``, once."""
+    return lambda batch, batch_id: publish_folder(batch, batch_folder(path, batch_id), fmt)
 
-    The folder of one micro-batch is written only by that micro-batch; a
-    replay after a failure replaces it, which is what makes the sink
-    exactly-once.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(os.path.join(path, f"batch_id={batch_id}"))
+def _start_sink(frame: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None,
+                writer: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    return (frame.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
+            .foreachBatch(writer).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
-    return write
 
+def write_dead_letters(source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                       writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Append the rejected payloads of a message stream (id and text value) to their own sink."""
+    return _start_sink(msg.dead_letters(msg.parse_messages(source)), "dead_letter_sink", checkpoint, "append", trigger,
+                       writer or batch_writer(path))
 
-def scored_rows(source: DataFrame, bundle: ModelBundle, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Usable messages of the source, scored, in the scored-table column order."""
-    rows = msg.valid_rows(msg.parse_messages(source))
-    return score_transactions(rows, bundle, cfg).select(*SCORED_SCHEMA.fieldNames())
 
+def write_scored(source: DataFrame, bundle: ModelBundle, paths: StreamPaths, cfg: RiskConfig = DEFAULT_CONFIG,
+                 trigger: dict | None = None, writer: Callable[[DataFrame, int], None] | None = None,
+                 time_col: str = "record_ts", name: str = "scored_sink") -> StreamingQuery:
+    """Parse and score each micro-batch once and publish its rows, rejected messages and sums.
 
-def dead_letter_rows(source: DataFrame) -> DataFrame:
-    return msg.dead_letters(msg.parse_messages(source))
+    ``writer`` replaces the function that writes the scored rows; it must
+    leave them in ``paths.scored`` all the same. Sums are cut by windows of
+    ``time_col``.
+    """
+    spark = source.sparkSession
+    checkpoint = os.path.join(paths.checkpoints, "scored_sink")
+    if folder_numbers(spark, paths.scored, "batch_id") and not folder_exists(spark, checkpoint):
+        raise ValueError(f"{paths.scored} holds the rows of a stream whose checkpoint {checkpoint} is missing")
+    write_rows = writer or batch_writer(paths.scored)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, rejected = (batch_folder(path, batch_id) for path in (paths.scored, paths.rejected))
+        if not (folder_exists(spark, rows) and folder_exists(spark, rejected)):
+            parsed = msg.parse_messages(spread(batch)).persist()
+            try:
+                scored = score_transactions(msg.valid_rows(parsed), bundle, cfg)
+                write_rows(scored.select(*SCORED_SCHEMA.fieldNames()), batch_id)
+                publish_folder(msg.dead_letters(parsed), rejected)
+            finally:
+                parsed.unpersist()
+        stored = batch.sparkSession.read.schema(SCORED_SCHEMA).parquet(rows)
+        # One file: the window metrics take in one micro-batch after the other.
+        publish_folder(batch_sums(stored, time_col, cfg).repartition(1), batch_folder(paths.sums, batch_id))
+        if (batch_id + 1) % FOLD_BATCHES == 0:
+            publish_folder(scored_totals(batch.sparkSession, paths).repartition(1), os.path.join(paths.totals, f"upto={batch_id}"))
 
-def window_metric_rows(source: DataFrame, bundle: ModelBundle, cfg: RiskConfig = DEFAULT_CONFIG,
-                       time_col: str = "record_ts") -> DataFrame:
-    """Windowed metrics under the watermark; state of closed windows is dropped."""
-    scored = with_lateness(scored_rows(source, bundle, cfg), time_col, cfg)
-    return window_metrics(scored, time_col, cfg)
+    return _start_sink(source.select("msg_id", "record_ts", "msg_value"), name, checkpoint, "append", trigger, write)
 
 
-def _start_sink(frame: DataFrame, name: str, out: str, checkpoint: str, mode: str,
-                trigger: dict | None, writer: Callable[[DataFrame, int], None] | None) -> StreamingQuery:
-    return (frame.writeStream.queryName(name).outputMode(mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(writer or batch_writer(out))
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+def _follow(spark: SparkSession, path: str, schema: str, options: dict[str, str] | None = None) -> DataFrame:
+    """The published micro-batches in ``path`` as a stream."""
+    make_folder(spark, path)
+    return spark.readStream.schema(f"{schema}, batch_id bigint").options(**(options or {})).parquet(path).drop("batch_id")
 
 
-def write_dead_letters(source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                       writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Append rejected payloads (id and text value) to their own sink."""
-    return _start_sink(dead_letter_rows(source), "dead_letter_sink", path, checkpoint, "append", trigger, writer)
+def follow_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The scored rows as a stream, for sinks beyond the job's own; nothing is scored again."""
+    return _follow(spark, paths.scored, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORED_SCHEMA))
 
 
-def write_scored(source: DataFrame, bundle: ModelBundle, path: str, checkpoint: str,
-                 cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
-                 writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Append each scored micro-batch to the scored store."""
-    return _start_sink(scored_rows(source, bundle, cfg), "scored_sink", path, checkpoint, "append", trigger, writer)
+def write_rejected(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
+                   writer: Callable[[DataFrame, int], None] | None = None, name: str = "dead_letter_sink") -> StreamingQuery:
+    """Pass rejected messages on to the dead-letter topic or folder."""
+    return _start_sink(_follow(spark, paths.rejected, "msg_id bigint, value string"), name,
+                       os.path.join(paths.checkpoints, "dead_letter_sink"), "append", trigger,
+                       writer or batch_writer(paths.dead_letters))
 
 
-def write_window_metrics(source: DataFrame, bundle: ModelBundle, path: str, checkpoint: str,
-                         cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
-                         writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Emit changed window rows each micro-batch (update mode)."""
-    return _start_sink(window_metric_rows(source, bundle, cfg), "window_metrics", path, checkpoint,
-                       "update", trigger, writer)
+def write_window_metrics(spark: SparkSession, paths: StreamPaths, cfg: RiskConfig = DEFAULT_CONFIG,
+                         trigger: dict | None = None, writer: Callable[[DataFrame, int], None] | None = None,
+                         name: str = "window_metrics") -> StreamingQuery:
+    """Merge the micro-batches' sums to windowed metrics and emit changed rows (update mode)."""
+    sums = _follow(spark, paths.sums, SUMS_SCHEMA, {"maxFilesPerTrigger": "1"})
+    return _start_sink(merged_window_metrics(with_lateness(sums, "time", cfg), cfg), name,
+                       os.path.join(paths.checkpoints, "window_metrics"), "update", trigger,
+                       writer or batch_writer(paths.window_metrics))
 
 
 SINK_NAMES = ("dead_letter_sink", "scored_sink", "window_metrics")
 
 
+def _start_followers(spark: SparkSession, paths: StreamPaths, cfg: RiskConfig, trigger: dict | None, name_prefix: str,
+                     writers: dict[str, Callable[[DataFrame, int], None]]) -> list[StreamingQuery]:
+    return [write_rejected(spark, paths, trigger, writers.get("dead_letter_sink"), f"{name_prefix}dead_letter_sink"),
+            write_window_metrics(spark, paths, cfg, trigger, writers.get("window_metrics"), f"{name_prefix}window_metrics")]
+
+
 def start_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
                      cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
                      name_prefix: str = "",
@@ -157,20 +203,13 @@ def start_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
     """Start the three queries of the job; each resumes from its own checkpoint.
 
     ``writers`` replaces the foreachBatch function of a sink by name (for
-    example a MongoDB or Kafka writer); the default writes idempotent
-    Parquet folders per micro-batch. Windows are cut by ``time_col``: the
-    record time, or ``processed_at`` for the time of scoring.
+    example a Kafka writer for dead letters); the default publishes Parquet
+    folders per micro-batch. Windows are cut by ``time_col``: the record
+    time, or ``processed_at`` for the time of scoring.
     """
-    specs = [
-        ("dead_letter_sink", dead_letter_rows(source), paths.dead_letters, "append"),
-        ("scored_sink", scored_rows(source, bundle, cfg), paths.scored, "append"),
-        ("window_metrics", window_metric_rows(source, bundle, cfg, time_col), paths.window_metrics, "update"),
-    ]
-    return [
-        _start_sink(frame, f"{name_prefix}{name}", out, os.path.join(paths.checkpoints, name), mode,
-                    trigger, (writers or {}).get(name))
-        for name, frame, out, mode in specs
-    ]
+    writers = writers or {}
+    first = write_scored(source, bundle, paths, cfg, trigger, writers.get("scored_sink"), time_col, f"{name_prefix}scored_sink")
+    return [first, *_start_followers(source.sparkSession, paths, cfg, trigger, name_prefix, writers)]
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None, poll_seconds: float = 0.5) -> None:
@@ -199,8 +238,31 @@ def run_stream_job(source: DataFrame, bundle: ModelBundle, paths: StreamPaths,
                    cfg: RiskConfig = DEFAULT_CONFIG, trigger: dict | None = None,
                    writers: dict[str, Callable[[DataFrame, int], None]] | None = None,
                    time_col: str = "record_ts") -> None:
-    """Run the job until every query ends (``{"availableNow": True}`` drains and stops)."""
-    await_all(start_stream_job(source, bundle, paths, cfg, trigger, writers=writers, time_col=time_col))
+    """Run the job until every query ends.
+
+    ``{"availableNow": True}`` drains the source and stops. The sinks that
+    follow the scored rows then start after those are complete.
+    """
+    if not (trigger or {}).get("availableNow"):
+        await_all(start_stream_job(source, bundle, paths, cfg, trigger, writers=writers, time_col=time_col))
+        return
+    writers = writers or {}
+    await_all([write_scored(source, bundle, paths, cfg, trigger, writers.get("scored_sink"), time_col)])
+    await_all(_start_followers(source.sparkSession, paths, cfg, trigger, "", writers))
+
+
+def scored_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Running totals of the scored table per hour, type and risk level.
+
+    Reads the last folded totals and the sums of the micro-batches since,
+    at most ``FOLD_BATCHES`` small files however long the job has run.
+    """
+    folded = folder_numbers(spark, paths.totals, "upto")
+    since = [n for n in folder_numbers(spark, paths.sums, "batch_id") if not folded or n > folded[-1]]
+    places = [batch_folder(paths.sums, n) for n in since] + [os.path.join(paths.totals, f"upto={n}") for n in folded[-1:]]
+    if not places:
+        return merged(spark.createDataFrame([], SUMS_SCHEMA))
+    return merged(spark.read.schema(SUMS_SCHEMA).parquet(*places))
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
