@@ -27,21 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.hashing import seeded_md5
+from txnrisk.operators.scoring import featurize_and_score
+from txnrisk.sources.model_store import ModelBundle
 
 ROWS_PER_RANGE = 2_000_000
 
-# MLlib trees reject NaN and infinite inputs; missing, NaN and infinite values
-# become this out-of-range value so the trees can give them their own branch.
-MISSING_VALUE = -1.0e15
+# The largest 32-bit float.
+LARGEST = float(np.finfo(np.float32).max)
 
 
 def _model_inputs(df: DataFrame, feature_cols: list[str]) -> tuple[DataFrame, list[str]]:
-    """Finite double copies of the model inputs, named ``_in_<col>``."""
+    """The model inputs as the published trees see them, named ``_in_<col>``.
+
+    Those compare 32-bit floats, so the fit gets the same. MLlib rejects NaN
+    and infinite inputs: infinities become the largest floats, and missing
+    and NaN values the smallest, which lies on the first branch of every split.
+    """
     cols = {}
     for c in feature_cols:
         x = F.col(f"`{c}`").cast("double")
-        finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-        cols[f"_in_{c}"] = F.when(finite, x).otherwise(F.lit(MISSING_VALUE))
+        rounded = F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x.cast("float").cast("double")))
+        cols[f"_in_{c}"] = F.when(x.isNull() | F.isnan(x), F.lit(-LARGEST)).otherwise(rounded)
     return df.withColumns(cols), list(cols)
 
 
@@ -125,6 +131,15 @@ def read_holdout(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def parity(fitted: DataFrame, published: ModelBundle, tolerance: float = 1e-9) -> DataFrame:
+    """How many rows the published copy of a model scores as the fitted model did (``p_fitted``)."""
+    both = featurize_and_score(fitted, published)
+    agrees = F.abs(F.col("p_fitted") - F.col("fraud_probability")) <= tolerance
+    counted = both.agg(F.count(F.lit(1)).alias("rows"), F.count_if(agrees).alias("agreeing_rows"))
+    return counted.select(F.lit(published.model_version).cast("int").alias("model_version"), "rows", "agreeing_rows",
+                          F.try_divide("agreeing_rows", "rows").alias("agreeing_share"))
+
+
 @F.pandas_udf(T.FloatType())
 def _just_above(t: pd.Series) -> pd.Series:
     """Smallest float32 above the largest float32 <= t: f32(x) < it exactly when f32(x) <= t."""
@@ -142,8 +157,7 @@ def export_tree_nodes(spark, model: PipelineModel, model_path: str, feature_cols
     ``x <= t`` left and predicts ``sigmoid(2 * sum(weight * leaf))``, so a
     leaf becomes ``2 * weight * prediction`` (with ``base_score`` 0.5) and a
     threshold becomes the float32 bound that keeps ``x <= t`` on the yes
-    side. Missing inputs follow the left branch, where the training
-    sentinel lands.
+    side. Missing inputs follow the left branch, as the smallest input does.
     """
     from txnrisk.session import ship_package
 
