@@ -123,3 +123,26 @@ def test_read_csv_then_convert(spark, tmp_path):
     codes = {r["type"]: r["code"] for r in fit_type_mapping(raw.filter("line_no IS NOT NULL"))
              .collect()}
     assert codes["PAYMENT"] == 0 and codes[" TRANSFER "] == 1
+
+
+def test_only_one_complete_object_is_a_record(spark):
+    """Payloads made up to close the record early or to go on after it."""
+    bad = ['{"step":1}] junk', '{"step":1}],[{"step":2}', '{"step":1},{"step":2}', '[{"step":1}]', '{"step":1} x', '{"step":1}}',
+           '{"step":1},{"type":"x"}] j', '{"step":1', "", None]
+    good = ['{"step":1}', ' {"step":1}\n', "{'step':1}"]
+    rows = spark.createDataFrame([(i, None if t is None else t.encode()) for i, t in enumerate(bad + good)], "msg_id long, msg_value binary")
+    from txnrisk.sources.messages import parse_messages, usable
+
+    parsed = parse_messages(rows)
+    found = {r["msg_id"] for r in parsed.where(usable(parsed)).collect()}
+    assert found == set(range(len(bad), len(bad + good)))
+
+
+def test_a_repeated_field_name_is_still_one_object(spark):
+    from txnrisk.operators.service import validate_requests
+
+    rest = ', "type": "a", "nameOrig": "b", "oldbalanceOrg": 1, "newbalanceOrig": 1, "nameDest": "c", "oldbalanceDest": 1, "newbalanceDest": 1'
+    bodies = ['{"step": 1, "amount": "abc", "amount": 2' + rest + "}", '{"step": 1, "amount": 2, "amount": "abc"' + rest + "}", "[]"]
+    calls = spark.createDataFrame(list(enumerate(bodies)), "call_id long, body string")
+    found = {r["call_id"]: r["violations"] for r in validate_requests(calls).collect()}
+    assert found == {0: [], 1: ["amount"], 2: ["body"]}

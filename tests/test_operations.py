@@ -31,13 +31,16 @@ def test_health_timeline(spark):
     # The second report of batch 1 replaces the first, also in its hour.
     events = spark.createDataFrame(
         [(1, "scored_sink", "a", 1, _at(5), 10, 1.0, 1.0, 40), (2, "scored_sink", "b", 1, _at(65), 12, 1.0, 1.0, 50),
-         (3, "window_metrics", "a", 1, _at(66), 99, 1.0, 1.0, 70)],
+         (3, "window_metrics", "a", 1, _at(66), 99, 1.0, 1.0, 70),
+         # An hour with nothing but a replaced report still has a row.
+         (4, "window_metrics", "a", 2, _at(190), 5, 1.0, 1.0, 90), (5, "window_metrics", "b", 2, _at(250), 5, 1.0, 1.0, 60)],
         "event_id bigint, query_name string, run_id string, batch_id bigint, ts timestamp, num_input_rows bigint, "
         "input_rows_per_second double, processed_rows_per_second double, batch_duration_ms bigint")
     logs = spark.createDataFrame([(1, _at(130), "An Error"), (1, _at(130), "An Error"), (2, _at(131), "fine")],
                                  "log_id bigint, ts timestamp, message string")
     got = sorted(map(tuple, monitoring.health_timeline(deliveries, calls, events, logs).collect()))
-    assert got == [(_at(0), 1, 1, 2, 1, 0, None, 0), (_at(60), 1, 0, 0, 0, 12, 70, 0), (_at(120), 0, 0, 0, 0, 0, None, 1)]
+    assert got == [(_at(0), 1, 1, 2, 1, 0, None, 0), (_at(60), 1, 0, 0, 0, 12, 70, 0), (_at(120), 0, 0, 0, 0, 0, None, 1),
+                   (_at(180), 0, 0, 0, 0, 0, None, 0), (_at(240), 0, 0, 0, 0, 0, 60, 0)]
 
 
 def _request(**changes):

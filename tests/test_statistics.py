@@ -141,3 +141,19 @@ def test_tail_helpers():
     assert stats.chi2_sf(9.487729036781154, 4) == pytest.approx(0.05, abs=1e-9)
     assert stats.normal_two_sided(1.959963984540054) == pytest.approx(0.05, abs=1e-12)
     assert stats.chi2_sf(float("inf"), 2) == 0.0
+
+
+def test_each_week_has_its_own_drift_results(spark):
+    """A week gets what a comparison of that week alone gives, also for values that only another week has."""
+    ref = spark.createDataFrame([(float(i % 50), i % 2) for i in range(1500)], "x double, c int")
+    weeks = {"2026-04-06": [(float(i % 50), 1) for i in range(300)], "2026-04-13": [(float(i % 80) + 9, 2) for i in range(200)],
+             "2026-04-20": [(None, None)]}
+    live = spark.createDataFrame([(w, *row) for w, rows in weeks.items() for row in rows], "week string, x double, c int")
+    names = [f"{w} {c}" for w in weeks for c in ("x", "c")]
+    counts = drift.value_counts_by_week(ref, live, ["x", "c"], list(weeks))
+    found = {r["column_name"]: tuple(r)[1:] for r in drift.detect_drift(drift.counted_results(counts, names, 5), 1500, names).collect()}
+    for week in weeks:
+        alone = drift.detect_drift(drift.test_results(ref, live.where(f"week = '{week}'"), ["x", "c"], 5), 1500, ["x", "c"])
+        for r in alone.collect():
+            test, *numbers = found[f"{week} {r['column_name']}"]
+            assert test == r["test"] and numbers == pytest.approx(tuple(r)[2:], rel=1e-12, abs=1e-12)

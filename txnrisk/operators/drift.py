@@ -41,17 +41,16 @@ def drop_labels(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in LABEL_FIELDS if c in df.columns])
 
 
-def _long(df: DataFrame, cols: Sequence[str], side: str) -> DataFrame:
-    """(feature index, value, side) per non-null, non-NaN value; an int index keeps shuffled rows small."""
+def _long(df: DataFrame, cols: Sequence[str], *keep: str) -> DataFrame:
+    """(kept columns, feature index, value) per non-null, non-NaN value; an int index keeps shuffled rows small."""
     values = F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
-    long = df.select(F.posexplode(values).alias("_col", "value"))
-    return long.filter(F.col("value").isNotNull() & ~F.isnan("value")) \
-        .withColumn("_side", F.lit(side == "ref"))
+    long = df.select(*keep, F.posexplode(values).alias("_col", "value"))
+    return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
 def value_counts(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows per (column, value) on each side; partial aggregation runs before the shuffle."""
-    both = _long(ref, cols, "ref").unionByName(_long(cur, cols, "cur"))
+    both = _long(ref, cols).withColumn("_side", F.lit(True)).unionByName(_long(cur, cols).withColumn("_side", F.lit(False)))
     counts = both.groupBy("_col", "value").agg(
         F.count_if(F.col("_side")).alias("ref_n"), F.count_if(~F.col("_side")).alias("cur_n"))
     names = F.array(*[F.lit(c) for c in cols])
@@ -79,14 +78,29 @@ def _rank_statistics(counts: DataFrame, totals: DataFrame) -> DataFrame:
     return ranked.groupBy("column_name").agg(F.max(gap).alias("ks"), F.sum(F.coalesce(area, F.lit(0.0))).alias("_area"))
 
 
-def column_statistics(ref: DataFrame, cur: DataFrame, cols: Sequence[str], ranked_above: int | None = 0) -> DataFrame:
-    """One row per column with every test's statistic (before tail probabilities).
+def value_counts_by_week(ref: DataFrame, cur: DataFrame, cols: Sequence[str], weeks: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` of each of ``weeks`` (values of ``cur``'s column ``week``) against the whole reference.
+
+    The columns are named ``<week> <column>``. Both sides are counted once,
+    and then the reference's counts are repeated for each week.
+    """
+    names = F.array(*[F.lit(c) for c in cols])
+    of_ref = _long(ref, cols).groupBy("_col", "value").agg(F.count(F.lit(1)).alias("ref_n"))
+    of_ref = of_ref.select(F.explode(F.array(*[F.lit(w) for w in weeks])).alias("week"), "*", F.lit(0).cast("long").alias("cur_n"))
+    of_cur = _long(cur, cols, "week").groupBy("week", "_col", "value").agg(F.count(F.lit(1)).alias("cur_n"))
+    both = of_ref.unionByName(of_cur.withColumn("ref_n", F.lit(0).cast("long"))).groupBy("week", "_col", "value").agg(
+        F.sum("ref_n").alias("ref_n"), F.sum("cur_n").alias("cur_n"))
+    return both.select(F.concat_ws(" ", "week", F.element_at(names, F.col("_col") + 1)).alias("column_name"), "value", "ref_n", "cur_n")
+
+
+def column_statistics(counts: DataFrame, ranked_above: int | None = 0) -> DataFrame:
+    """One row per column of :func:`value_counts` with every test's statistic (before tail probabilities).
 
     Statistics that need the values in order are computed only for columns
     with more than ``ranked_above`` distinct reference values, or for none
     if it is None; they are null for the others.
     """
-    counts = write_once(value_counts(ref, cur, cols), "value-counts")
+    counts = write_once(counts, "value-counts")
     totals = counts.groupBy("column_name").agg(
         F.sum("ref_n").alias("n"), F.sum("cur_n").alias("m"),
         F.count_if(F.col("ref_n") > 0).alias("distinct_values"),
@@ -157,11 +171,17 @@ def _empty_side() -> Column:
 
 def test_results(ref: DataFrame, cur: DataFrame, cols: Sequence[str], ranked_above: int | None = 0) -> DataFrame:
     """Every test's statistic and p-value per column (one row per column); see :func:`column_statistics`."""
+    return counted_results(value_counts(ref, cur, cols), cols, ranked_above)
+
+
+def counted_results(counts: DataFrame, cols: Sequence[str], ranked_above: int | None = 0) -> DataFrame:
+    """:func:`test_results` from the counts of :func:`value_counts`."""
     from txnrisk.session import ship_package
 
-    ship_package(ref.sparkSession)
-    base = column_statistics(ref, cur, cols, ranked_above)
-    all_cols = ref.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    spark = counts.sparkSession
+    ship_package(spark)
+    base = column_statistics(counts, ranked_above)
+    all_cols = spark.createDataFrame([(c,) for c in cols], "column_name string")
     s = all_cols.join(base, "column_name", "left")
     empty = _empty_side()
     ks_p = _ks_p(F.col("ks_statistic"), F.col("n").cast("double"), F.col("m").cast("double"))
@@ -259,7 +279,7 @@ def approx_ks(ref: DataFrame, cur: DataFrame, cols: Sequence[str], levels: int =
     estimate is within about 1 / levels of the exact statistic.
     """
     qs = [i / levels for i in range(1, levels + 1)]
-    both = _long(ref, cols, "ref").unionByName(_long(cur, cols, "cur"))
+    both = _long(ref, cols).withColumn("_side", F.lit(True)).unionByName(_long(cur, cols).withColumn("_side", F.lit(False)))
     names = F.array(*[F.lit(c) for c in cols])
     sk = both.groupBy("_col").agg(
         F.percentile_approx(F.when(F.col("_side"), F.col("value")), qs, accuracy).alias("qr"),
@@ -279,7 +299,7 @@ def approx_ks(ref: DataFrame, cur: DataFrame, cols: Sequence[str], levels: int =
 
 
 __all__ = [
-    "TESTS", "approx_ks", "chi_square_drift", "choose_tests", "column_statistics", "dataset_drift",
+    "TESTS", "approx_ks", "chi_square_drift", "choose_tests", "column_statistics", "counted_results", "dataset_drift",
     "detect_drift", "drop_labels", "jensen_shannon_drift", "ks_drift", "proportion_drift", "stats",
-    "test_results", "value_counts", "wasserstein_drift",
+    "test_results", "value_counts", "value_counts_by_week", "wasserstein_drift",
 ]

@@ -110,6 +110,8 @@ def health_timeline(deliveries: DataFrame, calls: DataFrame, events: DataFrame,
                 scored_input_rows=F.sum(F.when(F.col("query_name") == "scored_sink", F.col("num_input_rows"))),
                 max_batch_duration_ms=F.max("batch_duration_ms")),
         by_hour(lines, "ts", log_errors=F.count_if("_error")),
+        # Hours with nothing but reports that a later one replaced.
+        events.select(hour_start(F.col("ts")).alias("hour_start")).distinct(),
     ]
     together = parts[0]
     for part in parts[1:]:

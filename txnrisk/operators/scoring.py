@@ -20,13 +20,15 @@ Two routes compute the same value:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.features import with_features
+from txnrisk.functions.features import encode_type, with_features
 from txnrisk.sources.model_store import ModelBundle
 
 # Above this many nodes the Arrow route is faster (see the module notes).
@@ -126,6 +128,32 @@ def probability_udf(df: DataFrame, bundle: ModelBundle) -> Column:
     return score_batch(*[_input(bundle, i) for i in range(len(bundle.feature_cols))])
 
 
+def score_versions(df: DataFrame, bundles: Sequence[ModelBundle]) -> DataFrame:
+    """Append ``p_<version>`` for each model, all computed in one pass over the transactions ``df``.
+
+    The features are derived once; only the type code differs between
+    models. Each Arrow batch is walked by one model after the other.
+    """
+    from txnrisk.session import ship_package
+
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(list(bundles))
+    names = list(dict.fromkeys(c for b in bundles for c in b.feature_cols if c != "type_encoded"))
+    codes = [encode_type(b.type_codes).cast("double") for b in bundles]
+
+    @F.pandas_udf(T.StructType([T.StructField(f"p_{b.model_version}", T.DoubleType()) for b in bundles]))
+    def score_batch(*inputs: pd.Series) -> pd.DataFrame:
+        values = [s.to_numpy(dtype=np.float64, na_value=np.nan) for s in inputs]
+        given, found = dict(zip(names, values)), {}
+        for model, code in zip(shared.value, values[len(names):]):
+            x = np.column_stack([code if c == "type_encoded" else given[c] for c in model.feature_cols])
+            found[f"p_{model.model_version}"] = traverse(model, x)
+        return pd.DataFrame(found)
+
+    inputs = [F.col(f"`{c}`").cast("double") for c in names]
+    return with_features(df, ()).withColumn("_scores", score_batch(*inputs, *codes)).select("*", "_scores.*").drop("_scores")
+
+
 def probability(df: DataFrame, bundle: ModelBundle, route: str = "auto") -> Column:
     """fraud_probability for the feature columns of ``df`` by the chosen route."""
     if route == "auto":

@@ -1,6 +1,6 @@
 """Batch form of the prediction service: validate requests, route variants, score.
 
-Request bodies are read as VARIANT, which keeps each field's JSON kind, so
+Fields of request bodies are read as VARIANT, which keeps each field's JSON kind, so
 the checks follow the service's request schema exactly:
 
 * integer fields (``step``, the labels) accept JSON integers, numbers with
@@ -26,10 +26,12 @@ from txnrisk.functions.hashing import unit_interval
 from txnrisk.functions.rows import rows_where
 from txnrisk.operators.scoring import featurize_and_score
 from txnrisk.schema import INT_FIELDS, LABEL_FIELDS, MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, TRANSACTION_TYPES
+from txnrisk.sources.messages import one_object
 from txnrisk.sources.model_store import ModelBundle
 from txnrisk.sources.workspace import write_once
 
 BODY = "_body"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -48,16 +50,19 @@ def _number(name: str) -> Column:
 
 
 def _read_fields(calls: DataFrame, body_col: str) -> DataFrame:
-    """Each field's JSON kind (null when absent, VOID for null), text and number, read once."""
-    body = F.try_parse_json(F.col(body_col))
+    """Each field's JSON kind (null when absent, VOID for null), text and number, read once.
+
+    The last value counts if a body names a field twice.
+    """
+    body = one_object(F.col(body_col), ", ".join(f"`{name}` variant" for name in TRANSACTION_FIELDS), STRICT_JSON, "type")
     parsed = calls.withColumn(BODY, body)
-    cols = {"_is_object": F.coalesce(F.schema_of_variant(F.col(BODY)).startswith("OBJECT"), F.lit(False))}
+    cols = {"_is_object": F.col(BODY).isNotNull()}
     for name in TRANSACTION_FIELDS:
-        path = f"$.{name}"
-        cols[f"_k_{name}"] = F.schema_of_variant(F.try_variant_get(F.col(BODY), path, "variant"))
-        cols[f"_s_{name}"] = F.try_variant_get(F.col(BODY), path, "string")
+        value = F.col(f"{BODY}.{name}")
+        cols[f"_k_{name}"] = F.schema_of_variant(value)
+        cols[f"_s_{name}"] = F.try_variant_get(value, "$", "string")
         if name not in TEXT_FIELDS:
-            cols[f"_d_{name}"] = F.try_variant_get(F.col(BODY), path, "double")
+            cols[f"_d_{name}"] = F.try_variant_get(value, "$", "double")
     return parsed.withColumns(cols).drop(BODY)
 
 

@@ -73,3 +73,24 @@ def drift_between_periods(spark: SparkSession, root: str) -> DataFrame:
 def approx_ks_drift(spark: SparkSession, root: str) -> DataFrame:
     reference, current, cols = _inputs(spark, root)
     return drift.approx_ks(reference, current, cols)
+
+
+def drift_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of each feature in each week of the live stream, to see when a shift began.
+
+    Weeks run from Monday to Sunday in UTC, by the record's time. Each is
+    compared with the whole labelled history, so no week depends on another.
+    """
+    champion = bundle(spark, root)
+    cols = list(champion.feature_cols)
+    reference = drift.drop_labels(with_features(ledger(spark, root), champion.type_codes)).select(*cols)
+    day = F.convert_timezone(None, F.lit("UTC"), F.col("record_ts"))
+    live = indicators_to_int(stored_scores(spark, root)).select(F.to_date(F.date_trunc("week", day)).cast("string").alias("week"), *cols)
+    weeks = sorted(r["week"] for r in live.select("week").distinct().collect())
+    if not weeks:
+        return spark.createDataFrame([], "week_start date, column_name string, test string, statistic double, p_value double, drift boolean")
+    names = [f"{week} {c}" for week in weeks for c in cols]
+    results = drift.counted_results(drift.value_counts_by_week(reference, live, cols, weeks), names, FEW_VALUES)
+    found = drift.detect_drift(results, reference.count(), names)
+    name = F.split("column_name", " ", 2)
+    return found.select(name[0].cast("date").alias("week_start"), name[1].alias("column_name"), "test", "statistic", "p_value", "drift")

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.rows import one_row
-from txnrisk.operators import evaluation
-from txnrisk.operators.scoring import featurize_and_score
-from txnrisk.plans.common import bundle, ledger, stream_rows
+from txnrisk.operators import evaluation, training
+from txnrisk.operators.scoring import featurize_and_score, score_versions
+from txnrisk.plans.common import bundle, ledger, registry, stream_rows
 from txnrisk.plans.store import stored_scores
 from txnrisk.sources.workspace import write_once
 
 
+METRICS = ("rows", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "auc_roc")
+LOG_SCHEMA = ("model_version int, rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, precision double, recall double, "
+              "f1 double, auc_roc double, evaluated_at timestamp")
+
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.confusion_matrix(stored_scores(spark, root))
 
@@ -77,6 +84,28 @@ def evaluate_registered_model(spark: SparkSession, root: str, evaluations: str |
     return record
 
 
+def evaluation_history(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Evaluate every registered version on the holdout, log it, and return each version's newest entry.
+
+    ``log`` is the path of a Parquet table that keeps all evaluations, by
+    default ``evaluation_log`` in the warehouse folder. The holdout is scored
+    by all versions in one pass.
+    """
+    log = log or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "evaluation_log")
+    versions = registry(spark, root).select("model_version", "stage")
+    bundles = [bundle(spark, root, stage=None, version=r["model_version"]) for r in versions.orderBy("model_version").collect()]
+    holdout = training.stratified_split(ledger(spark, root)).where("part = 'test'")
+    scores = write_once(score_versions(holdout, bundles).select("isFraud", *[f"p_{b.model_version}" for b in bundles]),
+                        "holdout-scores")
+    for model in bundles:
+        evaluation.evaluation_summary(scores, score_col=f"p_{model.model_version}").select(
+            F.lit(model.model_version).cast("int").alias("model_version"), *METRICS, F.current_timestamp().alias("evaluated_at")
+        ).write.mode("append").parquet(log)
+    entries = spark.read.schema(LOG_SCHEMA).parquet(log)
+    newest = entries.groupBy("model_version").agg(F.max_by(F.struct(*METRICS), "evaluated_at").alias("_newest"))
+    return versions.join(newest, "model_version").select("model_version", "stage", "_newest.*")
+
+
 def _latest_evaluation_sql() -> str:
     from txnrisk.plans.ledger import ledger_scoring_sql
 

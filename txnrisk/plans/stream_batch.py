@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import rule_engine_flag, rule_triggered
-from txnrisk.operators import landing, windows
-from txnrisk.plans.common import bundle, messages, stream_rows
-from txnrisk.plans.store import stored_scores
+from txnrisk.operators import accounts, landing, windows
+from txnrisk.plans.common import bundle, ledger, messages, stream_rows
+from txnrisk.plans.store import current_store, stored_scores
+from txnrisk.schema import SCORED_SCHEMA, TRANSACTION_FIELDS
 from txnrisk.sources import messages as msg
+from txnrisk.sources.documents import document_writer, read_documents
 from txnrisk.sources.tables import table_path
-from txnrisk.sources.workspace import scratch_path, write_once
+from txnrisk.sources.workspace import make_folder, publish_folder, scratch_path, write_once
 from txnrisk.streaming import job
 
 
@@ -106,3 +110,43 @@ def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     msg.write_messages(msg.encode_messages(letters.where("recovered"), "msg_id"), "parquet", path=f"{path}/published")
     letters.where("NOT recovered").select("msg_id", "value").write.parquet(f"{path}/dead_letters")
     return letters.drop("value")
+
+
+def scored_document_store(spark: SparkSession, root: str, fmt: str = "json", options: dict[str, str] | None = None) -> DataFrame:
+    """Keep the scored transactions as documents, and read them back with their declared types.
+
+    The documents follow the scored store, so nothing is scored for them.
+    """
+    path = None if fmt != "json" and options else scratch_path(spark, "scored-documents")
+    paths = current_store(spark, root)
+    # A checkpoint of this run's own: it writes a new document store.
+    follower = replace(paths, checkpoints=scratch_path(spark, "document-checkpoints"))
+    job.await_all([job.write_followed(spark, follower, "document_sink", document_writer(path, fmt, options), {"availableNow": True})])
+    return read_documents(spark, SCORED_SCHEMA, path, fmt, options)
+
+
+def replay_history_through_stream(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+    """Publish the labelled history to a topic folder while the stream job reads it, and return what it stored.
+
+    Every accepted line becomes one message. The job runs after each part
+    that is published and resumes from its checkpoints.
+    """
+    home = scratch_path(spark, "history-replay")
+    topic, paths, champion = f"{home}/topic", job.StreamPaths.under(f"{home}/stream"), bundle(spark, root)
+    sent = msg.encode_messages(ledger(spark, root)).select(
+        F.col("line_no").alias("msg_id"), F.lit(0).alias("topic_part"), F.col("line_no").alias("topic_offset"),
+        F.current_timestamp().alias("record_ts"), F.col("msg_key").cast("binary").alias("msg_key"),
+        F.col("msg_value").cast("binary").alias("msg_value"))
+    sent = write_once(sent, "history-messages")
+    make_folder(spark, topic)
+    for part in range(parts):
+        publish_folder(sent.where(F.pmod(F.xxhash64("msg_id"), F.lit(parts)) == part), f"{topic}/part={part}")
+        source = job.read_message_stream(spark, "parquet", path=topic, schema=f"{job.LANDED_SCHEMA}, part int").drop("part")
+        job.run_stream_job(source, champion, paths, trigger={"availableNow": True})
+    return job.read_scored(spark, paths.scored).select(
+        *TRANSACTION_FIELDS, "fraud_probability", "model_flag", "rule_engine_flag", "fraud_flag", "risk_level")
+
+
+def sender_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and amount per sending account and hour against the account's daily mean, to see bursts."""
+    return accounts.velocity(stream_rows(spark, root).dropDuplicates(["msg_id"]))

@@ -28,20 +28,26 @@ def payload_text(value_col: str = "msg_value") -> Column:
     return F.col(value_col).cast("string")
 
 
-def _one_object(text: Column, schema: T.StructType) -> Column:
+def one_object(text: Column, schema: T.StructType | str, options: dict[str, str], seal: str) -> Column:
     """The record in ``text``, null unless the text is one JSON object alone.
 
-    The payload is read as the content of an array: only one object alone
-    gives an array of one element, so text after the object isn't ignored.
+    The text is read as the first element of an array whose second one
+    carries a digest of the text in the text field ``seal``. No text holds
+    its own digest, so only if it is one complete object are there two
+    elements with the digest in its place; what follows an object, or closes
+    the array early, isn't ignored.
     """
-    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    fields = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{seal}":"'), F.md5(text), F.lit('"}]'))
+    records = F.from_json(sealed, f"array<struct<{fields}>>", options)
     # A lambda names the array, so the text is parsed once.
-    return F.transform(F.array(records), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    whole = lambda found: (F.size(found) == 2) & (found[1][seal].cast("string") == F.md5(text))
+    return F.transform(F.array(records), lambda found: F.when(whole(found), found[0]))[0]
 
 
 def parse_messages(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add the parsed record struct; the raw payload stays for dead letters."""
-    return df.withColumn(PARSED, _one_object(payload_text(value_col), TRANSACTION_SCHEMA))
+    return df.withColumn(PARSED, one_object(payload_text(value_col), TRANSACTION_SCHEMA, JSON_OPTIONS, "type"))
 
 
 def usable(parsed: DataFrame) -> Column:
@@ -82,8 +88,8 @@ def recover_dead_letters(dead: DataFrame, id_col: str = "msg_id") -> DataFrame:
         return T.StructType([T.StructField("step", kind) if f.name == "step" else f for f in TRANSACTION_SCHEMA.fields])
 
     # Read as a number, a string gives null; read as text, both give their spelling.
-    read = dead.withColumns({"_number": _one_object(F.col("value"), with_step(T.DoubleType())),
-                             "_text": _one_object(F.col("value"), with_step(T.StringType()))})
+    read = dead.withColumns({"_number": one_object(F.col("value"), with_step(T.DoubleType()), JSON_OPTIONS, "type"),
+                             "_text": one_object(F.col("value"), with_step(T.StringType()), JSON_OPTIONS, "type")})
     number, text = F.col("_number.step"), F.col("_text.step")
     step = F.when(number.isNotNull(), F.when((number % 1 == 0) & (F.abs(number + 0.5) < 2**31), number.cast("int"))).otherwise(
         F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.regexp_replace(text, r"\s", "").try_cast("int")))

@@ -168,6 +168,12 @@ def follow_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _follow(spark, paths.scored, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORED_SCHEMA))
 
 
+def write_followed(spark: SparkSession, paths: StreamPaths, name: str, writer: Callable[[DataFrame, int], None],
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Pass the scored rows on to one more sink, under a checkpoint named like it."""
+    return _start_sink(follow_scored(spark, paths), name, os.path.join(paths.checkpoints, name), "append", trigger, writer)
+
+
 def write_rejected(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
                    writer: Callable[[DataFrame, int], None] | None = None, name: str = "dead_letter_sink") -> StreamingQuery:
     """Pass rejected messages on to the dead-letter topic or folder."""
