@@ -155,5 +155,5 @@ def test_each_week_has_its_own_drift_results(spark):
     for week in weeks:
         alone = drift.detect_drift(drift.test_results(ref, live.where(f"week = '{week}'"), ["x", "c"], 5), 1500, ["x", "c"])
         for r in alone.collect():
-            test, *numbers = found[f"{week} {r['column_name']}"]
-            assert test == r["test"] and numbers == pytest.approx(tuple(r)[2:], rel=1e-12, abs=1e-12)
+            for value, expected in zip(found[f"{week} {r['column_name']}"], tuple(r)[1:], strict=True):
+                assert value == (pytest.approx(expected, rel=1e-12, abs=1e-12) if isinstance(expected, float) else expected)

@@ -41,6 +41,19 @@ def test_odd_inputs_score_alike_once_published(spark, tmp_path):
     assert training.parity(fitted, published).first()["agreeing_share"] == 1.0
 
 
+def test_types_are_coded_as_published(spark):
+    from txnrisk.operators.models import fit_type_mapping, type_code_list
+    from txnrisk.functions.features import encode_type
+
+    names = ["A", None, "B", "", "A", None, "C"]
+    rows = spark.createDataFrame([(i, n, 1, *[1.0] * 5, 0) for i, n in enumerate(names)],
+                                 "line_no long, type string, step int, " + ", ".join(f"{c} double" for c in MONEY_FIELDS) + ", isFraud int")
+    mapping = fit_type_mapping(rows)
+    codes = type_code_list(mapping).first()["type_codes"]
+    split = training_plan._split_frame(rows, mapping)
+    assert split.where(F.col("type_encoded") != encode_type(codes)).count() == 0 and split.where("type_encoded = -1").count() == 2
+
+
 @pytest.mark.parametrize("drifted", [False, True])
 def test_retraining_follows_the_drift_verdict(spark, data_dir, monkeypatch, drifted):
     verdict = spark.createDataFrame([(0.6 if drifted else 0.1, drifted)], "share_of_drifted_columns double, dataset_drift boolean")

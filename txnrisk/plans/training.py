@@ -39,8 +39,13 @@ def _training_frame(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 
 
 def _split_frame(rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Typed transactions with features and their part, 'train' or 'test'."""
-    return write_once(training.stratified_split(apply_type_mapping(with_features(rows, []), mapping)), "split")
+    """Typed transactions with features and their part, 'train' or 'test'.
+
+    A missing type has no code, as in a published model.
+    """
+    coded = apply_type_mapping(with_features(rows, []), mapping)
+    coded = coded.withColumn("type_encoded", F.when(F.col("type").isNotNull(), F.col("type_encoded")).otherwise(-1))
+    return write_once(training.stratified_split(coded), "split")
 
 
 def _fit_and_score(split: DataFrame, n_trees: int = 100):
