@@ -1,5 +1,4 @@
 import io
-import os
 import zlib
 
 import numpy as np
@@ -7,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from txnrisk.llm import token_counts, token_files
-from txnrisk.llm.pieces import PieceIds, tokenizer_path
+from txnrisk.llm.pieces import ENTRY_BYTES, common_from, count_pieces, tokenizer_path
 from txnrisk.sources.workspace import scratch_path
 
 DOCS = "doc_id long, text string, ids string, start string"
@@ -19,9 +18,11 @@ def _ids(name, text):
     return Tokenizer.from_file(tokenizer_path(name)).encode(text or "", add_special_tokens=False).ids
 
 
-def test_counts_equal_the_library(table):
+@pytest.mark.parametrize("table_bytes", [0, 3 * ENTRY_BYTES, 1 << 20])  # no, some and all words are common
+def test_counts_equal_the_library(table, table_bytes):
     rows = [(i, t, "", "") for i, t in enumerate(TEXTS)] + [(None, "two words", "", ""), (3, "again", "", "")]
-    got = sorted(tuple(r) for r in token_counts.count_tokens(table(rows, DOCS), tokenizer_path("word_bpe_49k.json"))
+    counted = token_counts.count_tokens(table(rows, DOCS), tokenizer_path("word_bpe_49k.json"), table_bytes=table_bytes)
+    got = sorted(tuple(r) for r in counted
                  .fillna(-1, ["doc_id"]).collect())
     assert got == sorted((-1 if i is None else i, len((t or "").encode()), len(_ids("word_bpe_49k.json", t))) for i, t, *_ in rows)
 
@@ -68,9 +69,9 @@ def test_readers_decompress_only_what_they_need(monkeypatch):
         list(token_files.FrameReader(io.BytesIO(bytes(data))).documents([1]))
 
 
-def test_piece_table_stays_bounded():
-    pieces = PieceIds(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), len, max_pieces=10)
-    for k in range(20):
-        wanted = {f" w{k}", f" v{k}", " same"}
-        pieces.learn(wanted)
-        assert wanted <= set(pieces) and len(pieces) <= 10
+def test_common_pieces_fit_their_memory(spark):
+    texts = ["a " * 9 + "b " * 4 + "c " * 5 + "d e", "Z" * 5000, "d f"]
+    pieces = count_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), str.split)
+    assert {tuple(r) for r in pieces.collect()} == {("a", 9), ("b", 4), ("c", 5), ("d", 2), ("e", 1), ("f", 1)}
+    room = ENTRY_BYTES + 1
+    assert [common_from(pieces, k * room) for k in (0, 1, 2, 3, 4, 5, 6)] == [1 << 62, 8, 8, 4, 2, 2, 1]

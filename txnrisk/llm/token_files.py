@@ -32,7 +32,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.pieces import LEARN_ROWS, broadcast_tokenizer, tokenizer_path, worker_pieces
+from txnrisk.llm.pieces import (LEARN_ROWS, broadcast_table, broadcast_tokenizer, common_from, count_pieces, encode_pieces,
+                                tokenizer_path, worker_table)
+from txnrisk.llm.stored import stored
 from txnrisk.session import ship_package
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.workspace import scratch_path
@@ -137,14 +139,25 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     executors share and that does not exist yet. A null text is written as
     ``end_id`` alone; null ids come first; rows with equal ids are ordered by text. A task
     that runs again writes a new file, and only files of the task that
-    completed get into the manifest.
+    completed get into the manifest. Common pieces of text are encoded once
+    for all tasks, others where they occur.
     """
     spark = documents.sparkSession
     ship_package(spark)
     tokenizer, end = broadcast_tokenizer(spark, tokenizer_file), as_id_bytes([end_id])
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = map(as_id_bytes, encode_pieces(tokenizer.value, batch.column(0).to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["piece", "ids"])
+
+    repeated = stored(count_pieces(texts.select("text"), CUT.split).where("n > 1"), "repeated-pieces")
+    common = broadcast_table(repeated.where(F.col("n") >= common_from(repeated)).select("piece")
+                             .mapInArrow(encode, "piece string, ids binary"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = worker_pieces(tokenizer.value, as_id_bytes)
+        known = worker_table(common.value)
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
         name = f"{uuid.uuid4().hex}.ids.zst"
@@ -154,14 +167,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 for at in range(0, len(batch), LEARN_ROWS):
                     part = batch.slice(at, LEARN_ROWS)
                     texts = [CUT.split(text.as_py()) for text in part.column(1)]
-                    pieces.learn(set().union(*texts))
+                    new = [p for p in set().union(*texts) if p not in known]
+                    fresh = dict(zip(new, map(as_id_bytes, encode_pieces(tokenizer.value, new))))
                     for doc_id, text in zip(part.column(0).to_pylist(), texts):
-                        writer.add(doc_id, b"".join([pieces[p] for p in text]) + end)
+                        writer.add(doc_id, b"".join([known[p] if p in known else fresh[p] for p in text]) + end)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name],
                                           "n_documents": [len(writer.counts)], "n_ids": [writer.n_ids]})
 
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     manifest = ordered.mapInArrow(write, "part long, file string, n_documents long, n_ids long")
     manifest.write.parquet(f"{path}/manifest")
