@@ -41,7 +41,7 @@ def drop_labels(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in LABEL_FIELDS if c in df.columns])
 
 
-def _long(df: DataFrame, cols: Sequence[str], *keep: str) -> DataFrame:
+def values_by_column(df: DataFrame, cols: Sequence[str], *keep: str) -> DataFrame:
     """(kept columns, feature index, value) per non-null, non-NaN value; an int index keeps shuffled rows small."""
     values = F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
     long = df.select(*keep, F.posexplode(values).alias("_col", "value"))
@@ -50,7 +50,7 @@ def _long(df: DataFrame, cols: Sequence[str], *keep: str) -> DataFrame:
 
 def value_counts(ref: DataFrame, cur: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows per (column, value) on each side; partial aggregation runs before the shuffle."""
-    both = _long(ref, cols).withColumn("_side", F.lit(True)).unionByName(_long(cur, cols).withColumn("_side", F.lit(False)))
+    both = values_by_column(ref, cols).withColumn("_side", F.lit(True)).unionByName(values_by_column(cur, cols).withColumn("_side", F.lit(False)))
     counts = both.groupBy("_col", "value").agg(
         F.count_if(F.col("_side")).alias("ref_n"), F.count_if(~F.col("_side")).alias("cur_n"))
     names = F.array(*[F.lit(c) for c in cols])
@@ -85,9 +85,9 @@ def value_counts_by_week(ref: DataFrame, cur: DataFrame, cols: Sequence[str], we
     and then the reference's counts are repeated for each week.
     """
     names = F.array(*[F.lit(c) for c in cols])
-    of_ref = _long(ref, cols).groupBy("_col", "value").agg(F.count(F.lit(1)).alias("ref_n"))
+    of_ref = values_by_column(ref, cols).groupBy("_col", "value").agg(F.count(F.lit(1)).alias("ref_n"))
     of_ref = of_ref.select(F.explode(F.array(*[F.lit(w) for w in weeks])).alias("week"), "*", F.lit(0).cast("long").alias("cur_n"))
-    of_cur = _long(cur, cols, "week").groupBy("week", "_col", "value").agg(F.count(F.lit(1)).alias("cur_n"))
+    of_cur = values_by_column(cur, cols, "week").groupBy("week", "_col", "value").agg(F.count(F.lit(1)).alias("cur_n"))
     both = of_ref.unionByName(of_cur.withColumn("ref_n", F.lit(0).cast("long"))).groupBy("week", "_col", "value").agg(
         F.sum("ref_n").alias("ref_n"), F.sum("cur_n").alias("cur_n"))
     return both.select(F.concat_ws(" ", "week", F.element_at(names, F.col("_col") + 1)).alias("column_name"), "value", "ref_n", "cur_n")
@@ -279,7 +279,7 @@ def approx_ks(ref: DataFrame, cur: DataFrame, cols: Sequence[str], levels: int =
     estimate is within about 1 / levels of the exact statistic.
     """
     qs = [i / levels for i in range(1, levels + 1)]
-    both = _long(ref, cols).withColumn("_side", F.lit(True)).unionByName(_long(cur, cols).withColumn("_side", F.lit(False)))
+    both = values_by_column(ref, cols).withColumn("_side", F.lit(True)).unionByName(values_by_column(cur, cols).withColumn("_side", F.lit(False)))
     names = F.array(*[F.lit(c) for c in cols])
     sk = both.groupBy("_col").agg(
         F.percentile_approx(F.when(F.col("_side"), F.col("value")), qs, accuracy).alias("qr"),

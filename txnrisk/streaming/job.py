@@ -110,8 +110,9 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return lambda batch, batch_id: publish_folder(batch, batch_folder(path, batch_id), fmt)
 
 
-def _start_sink(frame: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None,
-                writer: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def start_sink(frame: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None,
+               writer: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Start a streaming query that hands each micro-batch of ``frame`` to ``writer``."""
     return (frame.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(writer).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
@@ -119,7 +120,7 @@ def _start_sink(frame: DataFrame, name: str, checkpoint: str, mode: str, trigger
 def write_dead_letters(source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                        writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Append the rejected payloads of a message stream (id and text value) to their own sink."""
-    return _start_sink(msg.dead_letters(msg.parse_messages(source)), "dead_letter_sink", checkpoint, "append", trigger,
+    return start_sink(msg.dead_letters(msg.parse_messages(source)), "dead_letter_sink", checkpoint, "append", trigger,
                        writer or batch_writer(path))
 
 
@@ -154,7 +155,7 @@ def write_scored(source: DataFrame, bundle: ModelBundle, paths: StreamPaths, cfg
         if (batch_id + 1) % FOLD_BATCHES == 0:
             publish_folder(scored_totals(batch.sparkSession, paths).repartition(1), os.path.join(paths.totals, f"upto={batch_id}"))
 
-    return _start_sink(source.select("msg_id", "record_ts", "msg_value"), name, checkpoint, "append", trigger, write)
+    return start_sink(source.select("msg_id", "record_ts", "msg_value"), name, checkpoint, "append", trigger, write)
 
 
 def _follow(spark: SparkSession, path: str, schema: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -171,13 +172,13 @@ def follow_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def write_followed(spark: SparkSession, paths: StreamPaths, name: str, writer: Callable[[DataFrame, int], None],
                    trigger: dict | None = None) -> StreamingQuery:
     """Pass the scored rows on to one more sink, under a checkpoint named like it."""
-    return _start_sink(follow_scored(spark, paths), name, os.path.join(paths.checkpoints, name), "append", trigger, writer)
+    return start_sink(follow_scored(spark, paths), name, os.path.join(paths.checkpoints, name), "append", trigger, writer)
 
 
 def write_rejected(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
                    writer: Callable[[DataFrame, int], None] | None = None, name: str = "dead_letter_sink") -> StreamingQuery:
     """Pass rejected messages on to the dead-letter topic or folder."""
-    return _start_sink(_follow(spark, paths.rejected, "msg_id bigint, value string"), name,
+    return start_sink(_follow(spark, paths.rejected, "msg_id bigint, value string"), name,
                        os.path.join(paths.checkpoints, "dead_letter_sink"), "append", trigger,
                        writer or batch_writer(paths.dead_letters))
 
@@ -187,7 +188,7 @@ def write_window_metrics(spark: SparkSession, paths: StreamPaths, cfg: RiskConfi
                          name: str = "window_metrics") -> StreamingQuery:
     """Merge the micro-batches' sums to windowed metrics and emit changed rows (update mode)."""
     sums = _follow(spark, paths.sums, SUMS_SCHEMA, {"maxFilesPerTrigger": "1"})
-    return _start_sink(merged_window_metrics(with_lateness(sums, "time", cfg), cfg), name,
+    return start_sink(merged_window_metrics(with_lateness(sums, "time", cfg), cfg), name,
                        os.path.join(paths.checkpoints, "window_metrics"), "update", trigger,
                        writer or batch_writer(paths.window_metrics))
 
