@@ -51,4 +51,4 @@ def write_predictions(source: DataFrame, bundle: ModelBundle, path: str, checkpo
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(path)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(path).drop("batch_id")
