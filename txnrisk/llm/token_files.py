@@ -167,10 +167,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 for at in range(0, len(batch), LEARN_ROWS):
                     part = batch.slice(at, LEARN_ROWS)
                     texts = [CUT.split(text.as_py()) for text in part.column(1)]
-                    new = [p for p in set().union(*texts) if p not in known]
+                    ids = [list(map(known.get, text)) for text in texts]
+                    rare = [(i, k) for i, found in enumerate(ids) for k, piece_ids in enumerate(found) if piece_ids is None]
+                    new = list({texts[i][k] for i, k in rare})
                     fresh = dict(zip(new, map(as_id_bytes, encode_pieces(tokenizer.value, new))))
-                    for doc_id, text in zip(part.column(0).to_pylist(), texts):
-                        writer.add(doc_id, b"".join([known[p] if p in known else fresh[p] for p in text]) + end)
+                    for i, k in rare:
+                        ids[i][k] = fresh[texts[i][k]]
+                    for doc_id, found in zip(part.column(0).to_pylist(), ids):
+                        writer.add(doc_id, b"".join(found) + end)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name],
                                           "n_documents": [len(writer.counts)], "n_ids": [writer.n_ids]})
