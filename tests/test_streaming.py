@@ -155,3 +155,21 @@ def test_reports_see_messages_added_in_the_same_session(spark, data_dir, tmp_pat
     spark.createDataFrame([(10**9, 0, 1, dt.datetime(2026, 4, 1), b"C1", _record(1, 5.0))], LANDED) \
         .write.mode("append").parquet(str(tmp_path / "payment_messages.parquet"))
     assert reports.total_scored_rows(spark, str(tmp_path)).first()[0] == before + 1
+
+
+def test_a_batch_is_held_without_the_payloads_of_usable_records(spark, fixed_model, tmp_path):
+    landing = str(tmp_path / "landing")
+    # Made-up messages: one record and two dead letters.
+    _land(spark, landing, [[(1, _record(1, 10.0)), (2, b"no record"), (3, None)]])
+    paths, held = job.StreamPaths.under(str(tmp_path / "out")), []
+
+    def writer(batch, batch_id):
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        held.append(plan.split("InMemoryRelation [")[1].split("]")[0])
+        job.batch_writer(paths.scored)(batch, batch_id)
+
+    job.await_all([job.write_scored(_stream(spark, landing), fixed_model, paths, trigger={"availableNow": True}, writer=writer)])
+    assert len(held) == 1 and "amount" in held[0] and "msg_value" not in held[0] and "_record" not in held[0]
+    assert [r["msg_id"] for r in job.read_scored(spark, paths.scored).collect()] == [1]
+    rejected = spark.read.parquet(paths.rejected).select("msg_id", "value").collect()
+    assert sorted(map(tuple, rejected)) == [(2, "no record"), (3, None)]
