@@ -173,3 +173,23 @@ def test_a_batch_is_held_without_the_payloads_of_usable_records(spark, fixed_mod
     assert [r["msg_id"] for r in job.read_scored(spark, paths.scored).collect()] == [1]
     rejected = spark.read.parquet(paths.rejected).select("msg_id", "value").collect()
     assert sorted(map(tuple, rejected)) == [(2, "no record"), (3, None)]
+
+
+def test_one_large_file_is_dealt_out_by_its_size(spark, fixed_model, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, [[(m % 60, _record(1, float(m * m))) for m in range(3000)]])
+    paths, tasks = job.StreamPaths.under(str(tmp_path / "out")), []
+    monkeypatch.setattr(job, "TASK_BYTES", "2k")
+
+    def writer(batch, batch_id):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+        job.batch_writer(paths.scored)(batch, batch_id)
+
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1k")
+    try:
+        job.await_all([job.write_scored(_stream(spark, landing), fixed_model, paths, trigger={"availableNow": True}, writer=writer)])
+    finally:
+        spark.conf.unset(smallest)
+    assert tasks[0] > spark.sparkContext.defaultParallelism
+    assert sorted(r["msg_id"] for r in job.read_scored(spark, paths.scored).select("msg_id").collect()) == list(range(1, 3001))
