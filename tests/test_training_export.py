@@ -21,6 +21,22 @@ def test_trained_model_is_published_and_scores_like_mllib(spark, data_dir, tmp_p
     assert found["rows"] == found["agreeing_rows"] == run["n_test"] and found["agreeing_share"] == 1.0
 
 
+def test_training_rows_are_dealt_out_evenly(spark, monkeypatch):
+    """A table stored in one part is still trained on by all cores, in tasks of bounded size."""
+    class Given:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, data):
+            return data
+
+    monkeypatch.setattr(training, "Pipeline", Given)
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 500)
+    rows = spark.range(4000, numPartitions=1).select(F.col("id").cast("double").alias("amount"), (F.col("id") % 9 == 0).cast("int").alias("isFraud"))
+    sizes = [r["count"] for r in training.fit(rows, ["amount"], 8.0).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) % spark.sparkContext.defaultParallelism == 0 and max(sizes) <= 520
+
+
 def test_odd_inputs_score_alike_once_published(spark, tmp_path):
     """Missing, NaN and infinite values, values beyond 32-bit floats, and values next to thresholds."""
     odd = [None, float("nan"), float("inf"), float("-inf"), 1e300, -1e300, 16777217.0, 16777216.0, 16777218.0, 0.1, -1e15, -2e15]

@@ -30,7 +30,10 @@ from txnrisk.functions.hashing import seeded_md5
 from txnrisk.operators.scoring import featurize_and_score
 from txnrisk.sources.model_store import ModelBundle
 
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 250_000
+
+# Most training rows that one task holds in memory and passes over for each level of each tree.
+ROWS_PER_TASK = 1_000_000
 
 # The largest 32-bit float.
 LARGEST = float(np.finfo(np.float32).max)
@@ -93,22 +96,30 @@ def class_weight(split: DataFrame, label_col: str = "isFraud") -> DataFrame:
                                                      F.col("negatives") / F.col("positives")))
 
 
+def in_even_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out evenly, over a multiple of the cluster's cores and at most ``ROWS_PER_TASK`` each.
+
+    Every level of every tree waits for its slowest task, and a stored table
+    can come in a few large parts or even one.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(1, math.ceil(rows.count() / (cores * ROWS_PER_TASK))))
+
+
 def fit(train: DataFrame, feature_cols: list[str], scale_pos_weight: float | None,
         label_col: str = "isFraud", n_trees: int = 100, max_depth: int = 6,
         learning_rate: float = 0.3, seed: int = 42, checkpoint_interval: int = 10) -> PipelineModel:
     """Fit weighted boosted trees on ``feature_cols``; returns the fitted pipeline."""
     weight = float(scale_pos_weight) if scale_pos_weight else 1.0
     train, inputs = _model_inputs(train, list(feature_cols))
-    data = train.withColumns({
-        "_label": F.when(F.col(label_col) == 1, 1.0).otherwise(0.0),
-        "_weight": F.when(F.col(label_col) == 1, F.lit(weight)).otherwise(F.lit(1.0)),
-    })
+    data = train.select(*inputs, F.when(F.col(label_col) == 1, 1.0).otherwise(0.0).alias("_label"),
+                        F.when(F.col(label_col) == 1, F.lit(weight)).otherwise(F.lit(1.0)).alias("_weight"))
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
                         maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed,
                         checkpointInterval=checkpoint_interval)
     gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw").setPredictionCol("_prediction")
-    return Pipeline(stages=[assembler, gbt]).fit(data)
+    return Pipeline(stages=[assembler, gbt]).fit(in_even_tasks(data))
 
 
 def predict_proba(model: PipelineModel, df: DataFrame, feature_cols: list[str],
