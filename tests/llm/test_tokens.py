@@ -2,10 +2,11 @@ import io
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from txnrisk.llm import token_counts, token_files
+from txnrisk.llm import text_ids, token_counts, token_files
 from txnrisk.llm.pieces import ENTRY_BYTES, common_from, count_pieces, tokenizer_path
 from txnrisk.sources.workspace import scratch_path
 
@@ -42,6 +43,29 @@ def test_files_round_trip(spark, table, monkeypatch):
         start += len(ids) // 4
 
 
+def test_texts_encoded_together_equal_the_library(monkeypatch):
+    monkeypatch.setattr(text_ids, "HELD_PIECES", 8)
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    # Made-up texts: kinds of white space at their ends, beside each other and before visible characters.
+    texts = ["", *[a + b + c for a in ("x", " ", "  ") for b in ("", "  ", " \u3000", "\n ", "\xa0") for c in ("y", "é", ".", "\u2003z", "  ")],
+             "end.", "it's, he'll. x-'s", "a\n\n b", "<|endoftext|>.", "b.<|endoftext|>\n", ""]
+    column = pa.array(["left out", *texts])[1:]
+    for _ in range(2):  # encoded first, then partly looked up
+        assert [ids.tolist() for ids in text_ids.encode_texts(tokenizer, column)] == [_ids("byte_bpe_50k.json", t) for t in texts]
+
+
+def test_each_distinct_piece_is_encoded_once(monkeypatch):
+    encoded, encode = [], text_ids.encode_pieces
+    monkeypatch.setattr(text_ids, "encode_pieces", lambda tokenizer, pieces: encoded.extend(pieces) or encode(tokenizer, pieces))
+    text_ids._known_pieces.cache_clear()
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    for _ in range(2):
+        text_ids.encode_texts(tokenizer, pa.array(["one two two", "one three, two."]))
+    assert sorted(encoded) == [b" three", b" two", b",", b".", b"one"]
+
+
 def test_empty_table(spark, table):
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(table([], DOCS, 1), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)

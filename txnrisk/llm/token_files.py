@@ -17,7 +17,6 @@ the frames that hold the documents it wants. A folder of files has a
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -32,27 +31,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.pieces import (LEARN_ROWS, broadcast_table, broadcast_tokenizer, common_from, count_pieces, encode_pieces,
-                                tokenizer_path, worker_table)
-from txnrisk.llm.stored import stored
+from txnrisk.llm.pieces import broadcast_tokenizer, tokenizer_path
+from txnrisk.llm.text_ids import as_id_bytes, encode_texts
 from txnrisk.session import ship_package
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.workspace import scratch_path
 
+LEARN_ROWS = 4096           # documents that are encoded together at most
 FRAME_IDS = 1 << 18          # ids after which a frame ends
 SKIPPABLE_MAGIC = 0x184D2A5E  # header of the frame that holds the seek table
 SEEKABLE_MAGIC = 0x8F92EAB1   # last four bytes of a seekable file
 ENTRY = struct.Struct("<III")  # compressed size, raw size, checksum
 FOOTER = struct.Struct("<IBI")  # frames, descriptor (0x80: with checksums), magic
 
-# A text may be cut before any space that a visible character follows: the
-# byte-level split never joins across that point.
-CUT = re.compile(r"(?= \S)")
-
-
-def as_id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
-
 
 class FrameWriter:
     """Writes one token-id file to an open binary stream."""
@@ -139,25 +130,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     executors share and that does not exist yet. A null text is written as
     ``end_id`` alone; null ids come first; rows with equal ids are ordered by text. A task
     that runs again writes a new file, and only files of the task that
-    completed get into the manifest. Common pieces of text are encoded once
-    for all tasks, others where they occur.
+    completed get into the manifest.
     """
     spark = documents.sparkSession
     ship_package(spark)
     tokenizer, end = broadcast_tokenizer(spark, tokenizer_file), as_id_bytes([end_id])
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = map(as_id_bytes, encode_pieces(tokenizer.value, batch.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["piece", "ids"])
-
-    repeated = stored(count_pieces(texts.select("text"), CUT.split).where("n > 1"), "repeated-pieces")
-    common = broadcast_table(repeated.where(F.col("n") >= common_from(repeated)).select("piece")
-                             .mapInArrow(encode, "piece string, ids binary"))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = worker_table(common.value)
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
         name = f"{uuid.uuid4().hex}.ids.zst"
@@ -165,16 +145,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
             writer = FrameWriter(stream)
             for batch in batches:
                 for at in range(0, len(batch), LEARN_ROWS):
-                    part = batch.slice(at, LEARN_ROWS)
-                    texts = [CUT.split(text.as_py()) for text in part.column(1)]
-                    ids = [list(map(known.get, text)) for text in texts]
-                    rare = [(i, k) for i, found in enumerate(ids) for k, piece_ids in enumerate(found) if piece_ids is None]
-                    new = list({texts[i][k] for i, k in rare})
-                    fresh = dict(zip(new, map(as_id_bytes, encode_pieces(tokenizer.value, new))))
-                    for i, k in rare:
-                        ids[i][k] = fresh[texts[i][k]]
-                    for doc_id, found in zip(part.column(0).to_pylist(), ids):
-                        writer.add(doc_id, b"".join(found) + end)
+                    doc_ids, texts = batch.slice(at, LEARN_ROWS).columns
+                    for doc_id, ids in zip(doc_ids.to_pylist(), encode_texts(tokenizer.value, texts)):
+                        writer.add(doc_id, ids.tobytes() + end)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name],
                                           "n_documents": [len(writer.counts)], "n_ids": [writer.n_ids]})
